@@ -340,3 +340,82 @@ def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from orderlens.session import new_folder
 
     return job(spark, folder, new_folder(spark, "reports"))
+
+
+# Time series, sketches and baskets.
+
+def rolling_revenue_30d(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.timeseries import rolling_revenue_30d as op
+
+    orders, lines = _t(spark, folder, "shop_orders", "order_lines")
+    return op(orders, lines)
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.timeseries import customer_order_gaps as op
+
+    (orders,) = _t(spark, folder, "shop_orders")
+    return op(orders)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.timeseries import cohort_retention as op
+
+    (orders,) = _t(spark, folder, "shop_orders")
+    return op(orders)
+
+
+def monthly_revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.timeseries import monthly_revenue_yoy as op
+
+    orders, lines = _t(spark, folder, "shop_orders", "order_lines")
+    return op(orders, lines)
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.timeseries import product_price_history as op
+
+    products, changes = _t(spark, folder, "products", "product_changes")
+    return op(products, changes)
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.sketches import approx_distinct_buyers_per_product as op
+
+    lines, orders = _t(spark, folder, "order_lines", "shop_orders")
+    return op(lines, orders)
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.sketches import approx_distinct_customers_per_month as op
+
+    (orders,) = _t(spark, folder, "shop_orders")
+    return op(orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.sketches import approx_order_value_quantiles as op
+
+    orders, lines = _t(spark, folder, "shop_orders", "order_lines")
+    return op(orders, lines)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.sketches import approx_heavy_hitter_products as op
+
+    (lines,) = _t(spark, folder, "order_lines")
+    return op(lines)
+
+
+def bought_together_pairs(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:
+    from orderlens.operators.baskets import bought_together_pairs as op
+
+    (lines,) = _t(spark, folder, "order_lines")
+    return op(lines, min_orders)
+
+
+def frequent_product_sets(spark: SparkSession, folder: str, min_support: float = 0.005) -> DataFrame:
+    from orderlens.operators.baskets import frequent_product_sets as op
+
+    (lines,) = _t(spark, folder, "order_lines")
+    return op(lines, min_support)
