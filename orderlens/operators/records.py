@@ -129,11 +129,13 @@ def upsert_products(
 
 def upsert_orders(shop_orders: DataFrame, customers: DataFrame, order_feed: DataFrame) -> DataFrame:
     """Cast the raw order feed and merge it into the orders; customers must exist."""
+    return merge_cast_orders(shop_orders, customers, cast_order_feed(order_feed))
+
+
+def merge_cast_orders(shop_orders: DataFrame, customers: DataFrame, cast_feed: DataFrame) -> DataFrame:
+    """Merge order-feed rows that were already cast (with `reject_column`)."""
     return keyed_merge(
-        shop_orders,
-        cast_order_feed(order_feed),
-        ORDERS.fieldNames(),
-        [Parent("customer_id", customers)],
+        shop_orders, cast_feed, ORDERS.fieldNames(), [Parent("customer_id", customers)]
     )
 
 
@@ -145,9 +147,16 @@ def upsert_order_lines(
     `merged_orders` are the orders after their own merge, so a line may
     belong to an order that arrived in the same batch.
     """
+    return merge_cast_lines(order_lines, products, merged_orders, load_table(line_feed))
+
+
+def merge_cast_lines(
+    order_lines: DataFrame, products: DataFrame, merged_orders: DataFrame, cast_feed: DataFrame
+) -> DataFrame:
+    """Merge line-feed rows that were already cast (with `reject_column`)."""
     return keyed_merge(
         order_lines,
-        load_table(line_feed),
+        cast_feed,
         ORDER_LINES.fieldNames(),
         [Parent("order_id", merged_orders), Parent("product_id", products)],
     )

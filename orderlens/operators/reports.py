@@ -54,16 +54,7 @@ def order_line_totals(order_lines: DataFrame) -> DataFrame:
 
 def best_selling_products(order_lines: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The n products with most units sold; ties go to the lower id."""
-    sold = product_totals(order_lines)
-    named = sold.join(
-        products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
-        "product_id",
-    )
-    return (
-        named.orderBy(F.desc("units_sold"), F.asc("product_id"))
-        .limit(n)
-        .select("product_id", "product_name", "units_sold")
-    )
+    return top_sellers(product_totals(order_lines), products, n)
 
 
 BEST_SELLING_PRODUCTS_SQL = """
@@ -134,7 +125,16 @@ def _per_dimension(
     order_lines: DataFrame, products: DataFrame, dim: DataFrame, fk: str, key: str, name: str
 ) -> DataFrame:
     """Units and revenue per dimension row through the product, zero when unsold."""
-    sold = product_totals(order_lines)
+    return dimension_sales(product_totals(order_lines), products, dim, fk, key, name)
+
+
+def dimension_sales(
+    sold: DataFrame, products: DataFrame, dim: DataFrame, fk: str, key: str, name: str
+) -> DataFrame:
+    """Roll per-product totals (product_id, units_sold, revenue) up to a dimension.
+
+    Every dimension row is listed; unsold ones report zeros.
+    """
     by_dim = (
         sold.join(products.select(F.col("id").alias("product_id"), fk), "product_id")
         .where(F.col(fk).isNotNull())
@@ -153,6 +153,19 @@ def _per_dimension(
     )
 
 
+def top_sellers(sold: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """The n products with most units among per-product totals; ties to the lower id."""
+    named = sold.join(
+        products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
+        "product_id",
+    )
+    return (
+        named.orderBy(F.desc("units_sold"), F.asc("product_id"))
+        .limit(n)
+        .select("product_id", "product_name", F.col("units_sold").cast("bigint").alias("units_sold"))
+    )
+
+
 def sales_by_category(order_lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Units and revenue per category, every category listed."""
     return _per_dimension(
