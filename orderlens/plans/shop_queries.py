@@ -419,3 +419,21 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_support: float =
 
     (lines,) = _t(spark, folder, "order_lines")
     return op(lines, min_support)
+
+
+# Trained models.
+
+def customer_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Ordering customers grouped by recency, frequency and spending (k-means)."""
+    from orderlens.operators.models import customer_segments as op
+
+    customers, orders, lines = _t(spark, folder, "customers", "shop_orders", "order_lines")
+    return op(customers, orders, lines, k)
+
+
+def product_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Top-n products per customer from implicit-feedback ALS on units bought."""
+    from orderlens.operators.models import product_recommendations as op
+
+    orders, lines, products = _t(spark, folder, "shop_orders", "order_lines", "products")
+    return op(orders, lines, products, n)
