@@ -50,3 +50,15 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     a skewed product or customer key.
     """
     return order_lines.dropDuplicates(["id"])
+
+
+def distinct_lines_by_order(order_lines: DataFrame, keep_orderless: bool = False) -> DataFrame:
+    """One row per line id, hash-partitioned by order_id.
+
+    Copies of a line are identical, so they share their order_id and land in
+    the same partition; the dedupe on (order_id, id) and any later grouping or
+    join on order_id then reuse this one shuffle instead of shuffling the
+    lines again. Lines without an order are dropped unless `keep_orderless`.
+    """
+    lines = order_lines if keep_orderless else order_lines.where(F.col("order_id").isNotNull())
+    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
