@@ -269,3 +269,83 @@ SELECT o.id AS order_id, o.customer_id, o.total_amount AS stored_total,
 FROM shop_orders o LEFT JOIN c ON c.order_id = o.id
 WHERE o.total_amount IS NOT NULL AND o.total_amount <> COALESCE(c.s, 0)
 """
+
+
+def _merge_sql(table: str, columns: list[str], cast_sql: str, parent_checks: list[str],
+               prefix: str, extra_ctes: str = "") -> tuple[str, str]:
+    """CTEs that classify a cast change batch and pick winners, and the merged-rows select."""
+    cols = ", ".join(columns)
+    parents = " OR ".join(parent_checks) if parent_checks else "FALSE"
+    ctes = f"""{extra_ctes}{prefix}_c AS ({cast_sql}),
+{prefix}_k AS (SELECT *, CASE
+    WHEN reject_column IS NOT NULL THEN 'bad_value'
+    WHEN id IS NULL OR seq IS NULL THEN 'null_key'
+    WHEN COUNT(*) OVER (PARTITION BY id, seq) > 1 THEN 'duplicate_key'
+    WHEN {parents} THEN 'missing_parent' END AS reason FROM {prefix}_c),
+{prefix}_w AS (SELECT * FROM {prefix}_k WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+{prefix}_cur AS (SELECT {cols} FROM {table} t WHERE NOT EXISTS (SELECT 1 FROM {prefix}_w w WHERE w.id = t.id)
+    UNION ALL SELECT {cols} FROM {prefix}_w)"""
+    select = (f"SELECT {cols}, 'current' AS status FROM {prefix}_cur "
+              f"UNION ALL SELECT {cols}, reason FROM {prefix}_k WHERE reason IS NOT NULL")
+    return ctes, select
+
+
+def _build_merge_sql():
+    from orderlens.sources.loading import CAST_ORDER_FEED_SQL, LOAD_TABLE_SQL
+
+    order_cols = ORDERS.fieldNames()
+    line_cols = ORDER_LINES.fieldNames()
+    product_cols = PRODUCTS.fieldNames()
+    o_ctes, o_select = _merge_sql(
+        "shop_orders", order_cols, CAST_ORDER_FEED_SQL,
+        ["customer_id IS NULL", "NOT EXISTS (SELECT 1 FROM customers p WHERE p.id = customer_id)"], "o")
+    l_ctes, l_select = _merge_sql(
+        "order_lines", line_cols, LOAD_TABLE_SQL,
+        ["order_id IS NULL", "product_id IS NULL",
+         "NOT EXISTS (SELECT 1 FROM o_cur p WHERE p.id = order_id)",
+         "NOT EXISTS (SELECT 1 FROM products p WHERE p.id = product_id)"], "l", extra_ctes=o_ctes + ",\n")
+    p_ctes, p_select = _merge_sql(
+        "products", product_cols, "SELECT *, CAST(NULL AS VARCHAR) AS reject_column FROM product_changes",
+        ["category_id IS NULL", "seller_id IS NULL",
+         "NOT EXISTS (SELECT 1 FROM categories p WHERE p.id = category_id)",
+         "NOT EXISTS (SELECT 1 FROM sellers p WHERE p.id = seller_id)"], "p")
+    reject_summary = (
+        f"WITH {l_ctes},\n{p_ctes}\n"
+        "SELECT 'order_feed' AS feed, reason, COUNT(*) AS rejected_rows FROM o_k WHERE reason IS NOT NULL GROUP BY reason "
+        "UNION ALL SELECT 'line_feed', reason, COUNT(*) FROM l_k WHERE reason IS NOT NULL GROUP BY reason "
+        "UNION ALL SELECT 'product_changes', reason, COUNT(*) FROM p_k WHERE reason IS NOT NULL GROUP BY reason"
+    )
+    line_cols_sql = ", ".join(line_cols)
+    fed_totals = (
+        f"WITH {l_ctes},\n"
+        f"ld AS (SELECT DISTINCT {line_cols_sql} FROM l_cur),\n"
+        "s AS (SELECT order_id, SUM(quantity * unit_price) AS s FROM ld GROUP BY order_id)\n"
+        "SELECT o.id AS order_id, o.total_amount AS stored_total, "
+        "CAST(COALESCE(s.s, 0) AS DECIMAL(38,2)) AS computed_total, "
+        "CAST(o.total_amount - COALESCE(s.s, 0) AS DECIMAL(38,2)) AS difference "
+        "FROM o_cur o LEFT JOIN s ON s.order_id = o.id "
+        "WHERE o.id IN (SELECT id FROM o_k WHERE reason IS NULL)"
+    )
+    return {
+        "upsert_orders": f"WITH {o_ctes}\n{o_select}",
+        "upsert_order_lines": f"WITH {l_ctes}\n{l_select}",
+        "upsert_products": f"WITH {p_ctes}\n{p_select}",
+        "current_orders": f"WITH {o_ctes}\nSELECT * FROM o_cur",
+        "current_lines": f"WITH {l_ctes}\nSELECT * FROM l_cur",
+        "current_products": f"WITH {p_ctes}\nSELECT * FROM p_cur",
+        "feed_reject_summary": reject_summary,
+        "fed_order_totals": fed_totals,
+    }
+
+
+_MERGE_SQL = _build_merge_sql()
+# Reference SQL for the feed merges, each named for what it returns.
+UPSERT_ORDERS_SQL = _MERGE_SQL["upsert_orders"]
+UPSERT_ORDER_LINES_SQL = _MERGE_SQL["upsert_order_lines"]
+UPSERT_PRODUCTS_SQL = _MERGE_SQL["upsert_products"]
+MERGED_ORDERS_SQL = _MERGE_SQL["current_orders"]
+MERGED_ORDER_LINES_SQL = _MERGE_SQL["current_lines"]
+MERGED_PRODUCTS_SQL = _MERGE_SQL["current_products"]
+FEED_REJECT_SUMMARY_SQL = _MERGE_SQL["feed_reject_summary"]
+FED_ORDER_TOTALS_SQL = _MERGE_SQL["fed_order_totals"]

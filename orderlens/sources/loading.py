@@ -103,3 +103,31 @@ SELECT id, order_id, product_id, quantity, unit_price, seq, received_at,
        WHEN r_price IS NOT NULL AND unit_price IS NULL THEN 'unit_price' END AS reject_column
 FROM c
 """
+
+
+CAST_ORDER_FEED_SQL = r"""
+WITH t AS (
+  SELECT *,
+    regexp_replace(id, '^\s+|\s+$', '', 'g') AS t_id,
+    regexp_replace(customer_id, '^\s+|\s+$', '', 'g') AS t_customer,
+    regexp_replace(ordered_at, '^\s+|\s+$', '', 'g') AS t_time,
+    regexp_replace(total_amount, '^\s+|\s+$', '', 'g') AS t_total
+  FROM order_feed),
+c AS (
+  SELECT seq, received_at, payment_type, id AS r_id, customer_id AS r_customer,
+    ordered_at AS r_time, total_amount AS r_total,
+    CASE WHEN regexp_full_match(t_id, '[+-]?[0-9]+') THEN TRY_CAST(t_id AS BIGINT) END AS id,
+    CASE WHEN regexp_full_match(t_customer, '[+-]?[0-9]+') THEN TRY_CAST(t_customer AS BIGINT) END AS customer_id,
+    CASE WHEN regexp_full_match(t_time, '([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:?[0-9]{2})?')
+         THEN TRY_CAST(regexp_extract(t_time, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) || ' ' ||
+                       regexp_extract(t_time, '[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)', 1) AS TIMESTAMP)
+    END AS ordered_at,
+    CASE WHEN regexp_full_match(t_total, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(t_total AS DECIMAL(18,2)) END AS total_amount
+  FROM t)
+SELECT id, customer_id, ordered_at, total_amount, payment_type, seq, received_at,
+  CASE WHEN r_id IS NOT NULL AND id IS NULL THEN 'id'
+       WHEN r_customer IS NOT NULL AND customer_id IS NULL THEN 'customer_id'
+       WHEN r_time IS NOT NULL AND ordered_at IS NULL THEN 'ordered_at'
+       WHEN r_total IS NOT NULL AND total_amount IS NULL THEN 'total_amount' END AS reject_column
+FROM c
+"""
