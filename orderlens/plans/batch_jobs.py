@@ -145,3 +145,21 @@ def report_refresh(spark: SparkSession, source: str, target_root: str,
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def _load_summary_sql() -> str:
+    from orderlens.operators.integrity import CHECK_FOREIGN_KEYS_SQL, CHECK_PRIMARY_KEYS_SQL
+    from orderlens.sources.storage import TABLE_ROW_COUNTS_SQL
+
+    return f"""
+WITH n AS ({TABLE_ROW_COUNTS_SQL}),
+k AS (SELECT table_name, COUNT(*) AS c FROM ({CHECK_PRIMARY_KEYS_SQL}) GROUP BY table_name),
+r AS (SELECT table_name, COUNT(*) AS c FROM ({CHECK_FOREIGN_KEYS_SQL}) GROUP BY table_name)
+SELECT n.table_name, n.row_count AS rows_stored, COALESCE(k.c, 0) AS key_violations,
+       COALESCE(r.c, 0) AS reference_violations
+FROM n LEFT JOIN k USING (table_name) LEFT JOIN r USING (table_name)
+"""
+
+
+# Reference SQL for the load summary: stored rows and key findings per table.
+LOAD_SUMMARY_SQL = _load_summary_sql()

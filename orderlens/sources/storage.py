@@ -139,3 +139,26 @@ def deduplicate_order_lines(spark: SparkSession, order_lines: DataFrame, path: s
     refuse_existing(spark, path)
     write_table(order_lines.distinct(), path)
     return spark.read.schema(TABLES["order_lines"]).parquet(path)
+
+
+# Reference SQL for the storage queries, each named for what it returns.
+CLUSTERED_ORDERS_SQL = """
+SELECT id, customer_id, ordered_at, total_amount, payment_type,
+       CAST(date_trunc('month', ordered_at) AS DATE) AS order_month
+FROM shop_orders
+"""
+
+ORDERS_OF_CUSTOMERS_SQL = """
+SELECT id, customer_id, ordered_at, total_amount FROM shop_orders WHERE customer_id IN (42, 1, 3, 99)
+"""
+
+ORDERS_IN_NOVEMBER_2024_SQL = """
+SELECT id, customer_id, ordered_at, payment_type FROM shop_orders
+WHERE ordered_at >= TIMESTAMP '2024-11-01 00:00:00' AND ordered_at < TIMESTAMP '2024-12-01 00:00:00'
+"""
+
+DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in TABLES
+)

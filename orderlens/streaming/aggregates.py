@@ -129,3 +129,17 @@ def stream_late_order_report(spark: SparkSession, source: str, work: str) -> Dat
     run_to_end(late_order_counts(feed), f"{work}/checkpoint",
                lambda df, b: write_epoch(df, result, b), "complete")
     return latest_epoch(spark, result, LATE_ORDERS)
+
+
+LATE_ORDERS_PER_DAY_SQL = r"""
+WITH t AS (SELECT received_at, regexp_replace(ordered_at, '^\s+|\s+$', '', 'g') AS t_time FROM order_feed),
+c AS (SELECT received_at,
+        CASE WHEN regexp_full_match(t_time, '([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:?[0-9]{2})?')
+             THEN TRY_CAST(regexp_extract(t_time, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) || ' ' ||
+                           regexp_extract(t_time, '[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)', 1) AS TIMESTAMP)
+        END AS ordered_at FROM t)
+SELECT CAST(received_at AS DATE) AS received_date, COUNT(*) AS feed_rows,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ordered_at) > 86400000000) AS late_rows,
+       COUNT(*) FILTER (WHERE ordered_at IS NULL) AS bad_time_rows
+FROM c GROUP BY 1
+"""
