@@ -71,7 +71,7 @@ CLUSTERED_ORDERS = T.StructType(ORDERS.fields + [T.StructField("order_month", T.
 
 
 def cluster_table(
-    spark: SparkSession, shop_orders: DataFrame, path: str, files_per_month: int = 4
+    spark: SparkSession, shop_orders: DataFrame, path: str, max_rows_per_file: int = 5_000_000
 ) -> DataFrame:
     """Lay the orders out by month and customer so reads can skip files.
 
@@ -80,15 +80,18 @@ def cluster_table(
     groups by their min/max statistics. A bloom filter on `id` serves key
     lookups. Range partitioning on (month, customer, id) splits a month over
     several tasks and even splits one very large customer, so no single task
-    writes a hot key's whole history.
+    writes a hot key's whole history; adaptive execution merges small ranges,
+    and `max_rows_per_file` bounds each file.
     """
     refuse_existing(spark, path)
     months = shop_orders.select(*ORDERS.fieldNames(), month_start("ordered_at").alias("order_month"))
-    n = max(1, spark.sparkContext.defaultParallelism) * files_per_month
-    laid_out = months.repartitionByRange(n, "order_month", "customer_id", "id").sortWithinPartitions(
+    laid_out = months.repartitionByRange("order_month", "customer_id", "id").sortWithinPartitions(
         "order_month", "customer_id", "id"
     )
-    write_table(laid_out, path, ["order_month"], **{"parquet.bloom.filter.enabled#id": "true"})
+    write_table(
+        laid_out, path, ["order_month"],
+        **{"parquet.bloom.filter.enabled#id": "true", "maxRecordsPerFile": str(max_rows_per_file)},
+    )
     return read_clustered_orders(spark, path)
 
 
