@@ -15,7 +15,8 @@ def feed_reject_summary(
     """Rejected rows per feed and reason, as the merges classify them."""
     orders = records.upsert_orders(shop.shop_orders, shop.customers, order_feed)
     lines = records.upsert_order_lines(
-        shop.order_lines, shop.products, records.current_rows(orders), line_feed
+        shop.order_lines, shop.products,
+        records.merged_order_ids(shop.shop_orders, shop.customers, order_feed), line_feed,
     )
     products = records.upsert_products(
         shop.products, product_changes, shop.categories, shop.sellers

@@ -139,13 +139,24 @@ def merge_cast_orders(shop_orders: DataFrame, customers: DataFrame, cast_feed: D
     )
 
 
+def merged_order_ids(shop_orders: DataFrame, customers: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Ids of the orders after the order feed is merged: existing ids and accepted feed ids.
+
+    A line's parent check needs only these ids, so it skips building the
+    merged order rows (and their anti join against the current orders).
+    """
+    accepted, _ = classify_changes(cast_order_feed(order_feed), [Parent("customer_id", customers)])
+    return shop_orders.select("id").unionByName(accepted.select("id"))
+
+
 def upsert_order_lines(
     order_lines: DataFrame, products: DataFrame, merged_orders: DataFrame, line_feed: DataFrame
 ) -> DataFrame:
     """Cast the raw line feed and merge it into the lines.
 
     `merged_orders` are the orders after their own merge, so a line may
-    belong to an order that arrived in the same batch.
+    belong to an order that arrived in the same batch; only their `id` column
+    is used (see `merged_order_ids`).
     """
     return merge_cast_lines(order_lines, products, merged_orders, load_table(line_feed))
 

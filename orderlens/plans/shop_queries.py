@@ -235,8 +235,8 @@ def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     orders, customers, order_feed, lines, products, line_feed = _t(
         spark, folder, "shop_orders", "customers", "order_feed", "order_lines", "products", "line_feed"
     )
-    merged_orders = records.current_rows(records.upsert_orders(orders, customers, order_feed))
-    return records.upsert_order_lines(lines, products, merged_orders, line_feed)
+    order_ids = records.merged_order_ids(orders, customers, order_feed)
+    return records.upsert_order_lines(lines, products, order_ids, line_feed)
 
 
 def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
