@@ -351,7 +351,7 @@ def _build_merge_sql():
 
 
 _MERGE_SQL = _build_merge_sql()
-# Reference SQL for the feed merges, each named for what it returns.
+# SQL stating the expected result of the feed merges, each named for what it returns.
 UPSERT_ORDERS_SQL = _MERGE_SQL["upsert_orders"]
 UPSERT_ORDER_LINES_SQL = _MERGE_SQL["upsert_order_lines"]
 UPSERT_PRODUCTS_SQL = _MERGE_SQL["upsert_products"]

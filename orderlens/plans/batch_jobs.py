@@ -161,5 +161,5 @@ FROM n LEFT JOIN k USING (table_name) LEFT JOIN r USING (table_name)
 """
 
 
-# Reference SQL for the load summary: stored rows and key findings per table.
+# SQL stating the expected result of the load summary: stored rows and key findings per table.
 LOAD_SUMMARY_SQL = _load_summary_sql()

@@ -144,7 +144,7 @@ def deduplicate_order_lines(spark: SparkSession, order_lines: DataFrame, path: s
     return spark.read.schema(TABLES["order_lines"]).parquet(path)
 
 
-# Reference SQL for the storage queries, each named for what it returns.
+# SQL stating the expected result of the storage queries, each named for what it returns.
 CLUSTERED_ORDERS_SQL = """
 SELECT id, customer_id, ordered_at, total_amount, payment_type,
        CAST(date_trunc('month', ordered_at) AS DATE) AS order_month
