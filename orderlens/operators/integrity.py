@@ -102,19 +102,22 @@ def integrity_audit(shop: Shop) -> DataFrame:
     for edge in EDGES:
         child = shop.table(edge.child)
         parent = shop.table(edge.parent).select(F.col("id").alias("_parent"))
-        nulls = child.where(F.col(edge.column).isNull()).distinct()
-        orphans = (
-            child.where(F.col(edge.column).isNotNull())
-            .join(parent, F.col(edge.column) == F.col("_parent"), "left_anti")
+        # One anti join finds both kinds: a null key never matches a parent.
+        offending = (
+            child.join(parent, F.col(edge.column) == F.col("_parent"), "left_anti")
             .distinct()
+            .groupBy(
+                F.when(F.col(edge.column).isNull(), "null_reference")
+                .otherwise("orphan_reference").alias("check")
+            )
+            .agg(F.count(F.lit(1)).alias("finding_count"))
         )
-        for check, rows in (("null_reference", nulls), ("orphan_reference", orphans)):
-            frames.append(
-                rows.agg(F.count(F.lit(1)).alias("finding_count")).select(
-                    F.lit(edge.child).alias("table_name"), F.lit(check).alias("check"),
-                    F.lit(edge.column).alias("column_name"), "finding_count",
-                )
+        frames.append(
+            offending.select(
+                F.lit(edge.child).alias("table_name"), "check",
+                F.lit(edge.column).alias("column_name"), "finding_count",
             )
+        )
     return _union(frames).where(F.col("finding_count") > 0)
 
 
