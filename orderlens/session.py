@@ -79,6 +79,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df):
+    """Write a DataFrame used several times to the shared checkpoint folder and read it back.
+
+    A reliable checkpoint: later branches scan the stored rows instead of
+    recomputing them, and a lost executor recovers from the stored files.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, below the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
