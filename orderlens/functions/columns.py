@@ -46,19 +46,10 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """One row per line id.
 
     Lines sent twice are identical copies, so keeping any copy is exact. The
-    aggregate runs map-side first and shuffles on the uniform line id, never on
-    a skewed product or customer key.
+    aggregate runs map-side first, so even a line sent a great many times is
+    reduced to one row per task before the shuffle on the line id, and nothing
+    is partitioned by a product, order or customer key that one value could
+    dominate. Later aggregates on those keys run their own partial aggregates.
     """
     return order_lines.dropDuplicates(["id"])
 
-
-def distinct_lines_by_order(order_lines: DataFrame, keep_orderless: bool = False) -> DataFrame:
-    """One row per line id, hash-partitioned by order_id.
-
-    Copies of a line are identical, so they share their order_id and land in
-    the same partition; the dedupe on (order_id, id) and any later grouping or
-    join on order_id then reuse this one shuffle instead of shuffling the
-    lines again. Lines without an order are dropped unless `keep_orderless`.
-    """
-    lines = order_lines if keep_orderless else order_lines.where(F.col("order_id").isNotNull())
-    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])

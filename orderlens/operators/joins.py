@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import distinct_lines_by_order, line_amount
+from orderlens.functions.columns import distinct_lines, line_amount
 
 
 def customer_orders(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ FROM customers c LEFT JOIN shop_orders o ON o.customer_id = c.id
 def order_items(shop_orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with its lines and their products; orders without lines kept once."""
     lines = (
-        distinct_lines_by_order(order_lines)
+        distinct_lines(order_lines).where(F.col("order_id").isNotNull())
         .join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
               "product_id")
         .select(
@@ -170,7 +170,7 @@ def sales_fact(
               "seller_id", "left")
     )
     return (
-        distinct_lines_by_order(order_lines, keep_orderless=True)
+        distinct_lines(order_lines)
         .join(order_side, "order_id", "left")
         .join(product_side, "product_id", "left")
         .select(

@@ -22,10 +22,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import distinct_lines, distinct_lines_by_order, line_amount
+from orderlens.functions.columns import distinct_lines, line_amount
 from orderlens.schema import CATEGORIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SELLERS
 from orderlens.sources.loading import cast_order_feed, load_table
 
@@ -43,16 +43,22 @@ def classify_changes(
 ) -> tuple[DataFrame, DataFrame]:
     """Split a change batch into (accepted, rejected); rejected rows carry `reason`.
 
-    Duplicates are found per (key, seq), which is nearly unique, so the window
-    never concentrates a hot key. After that the remaining rows are unique on
-    (key, seq), and parents are checked with semi and anti joins on it.
+    Copies per (key, seq) are counted with an aggregate, whose map-side part
+    folds even a row re-sent a great many times into one count per task; the
+    count is joined back on (key, seq). After that the remaining rows are
+    unique on (key, seq), and parents are checked with semi and anti joins.
     """
     bad_value = F.col("reject_column").isNotNull() if "reject_column" in changes.columns else F.lit(False)
-    copies = F.count(F.lit(1)).over(Window.partitionBy(key, "seq"))
+    counts = (
+        changes.where(F.col(key).isNotNull() & F.col("seq").isNotNull())
+        .groupBy(key, "seq")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    changes = changes.join(counts, [key, "seq"], "left")
     first_reason = (
         F.when(bad_value, "bad_value")
         .when(F.col(key).isNull() | F.col("seq").isNull(), "null_key")
-        .when(copies > 1, "duplicate_key")
+        .when(F.col("_copies") > 1, "duplicate_key")
     )
     staged = changes.withColumn("reason", first_reason)
     candidates = staged.where(F.col("reason").isNull())
@@ -66,7 +72,7 @@ def classify_changes(
             "reason", F.lit("missing_parent")
         )
         rejected = rejected.unionByName(orphans)
-    return accepted.drop("reason"), rejected
+    return accepted.drop("reason", "_copies"), rejected.drop("_copies")
 
 
 def latest_per_key(accepted: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
@@ -232,7 +238,7 @@ FROM products p LEFT JOIN u ON u.product_id = p.id
 def order_totals(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Each order's stored total against the sum of its lines, and the gap."""
     computed = (
-        distinct_lines_by_order(order_lines)
+        distinct_lines(order_lines).where(F.col("order_id").isNotNull())
         .groupBy(F.col("order_id").alias("id"))
         .agg(F.sum(line_amount()).alias("_computed"))
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import (
     distinct_lines,
-    distinct_lines_by_order,
     fold_key,
     line_amount,
     month_start,
@@ -43,7 +42,7 @@ def product_totals(order_lines: DataFrame) -> DataFrame:
 def order_line_totals(order_lines: DataFrame) -> DataFrame:
     """Per order_id of the lines: distinct line count, units and revenue."""
     return (
-        distinct_lines_by_order(order_lines)
+        distinct_lines(order_lines).where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.count("id").alias("line_count"),
@@ -363,7 +362,7 @@ GROUP BY o.customer_id
 def product_sales_summary(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Per sold product id: units, revenue, distinct orders and distinct buyers."""
     per_product_order = (
-        distinct_lines_by_order(order_lines, keep_orderless=True)
+        distinct_lines(order_lines)
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id", "order_id")
         .agg(units_sum().alias("units"), revenue_sum(line_amount()).alias("revenue"))
@@ -453,7 +452,7 @@ def _monthly_by_dimension(
         F.col("id").alias("order_id"), month_start("ordered_at").alias("order_month")
     )
     per_month_product = (
-        distinct_lines_by_order(order_lines)
+        distinct_lines(order_lines).where(F.col("order_id").isNotNull())
         .where(F.col("product_id").isNotNull())
         .join(months, "order_id")
         .groupBy("order_month", "product_id")
