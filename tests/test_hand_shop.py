@@ -124,3 +124,18 @@ def test_hot_product_gives_same_answer_over_many_partitions(spark):
     many = sorted(tuple(r) for r in reports.sales_by_category(
         s.order_lines.repartition(13), s.products, s.categories).collect())
     assert one == many
+
+
+def test_order_gaps_across_days_and_ties(spark):
+    from orderlens.operators.timeseries import customer_order_gaps
+
+    t = dt.datetime
+    orders = [(1, 7, t(2024, 1, 1, 23, 59, 59), D("1.00"), "card"),
+              (2, 7, t(2024, 1, 2, 0, 0, 1), D("1.00"), "card"),
+              (3, 7, t(2024, 1, 2, 0, 0, 1), D("1.00"), "card"),
+              (4, 7, t(2024, 3, 1, 0, 0, 0), D("1.00"), "card"),
+              (5, None, t(2024, 3, 1), D("1.00"), "card"),
+              (6, 8, None, D("1.00"), "card")]
+    s = hand_shop(spark, shop_orders=orders)
+    got = {r.order_id: r.gap_seconds for r in customer_order_gaps(s.shop_orders).collect()}
+    assert got == {1: None, 2: 2, 3: 0, 4: (t(2024, 3, 1) - t(2024, 1, 2, 0, 0, 1)).total_seconds()}
