@@ -259,6 +259,15 @@ def payment_type_variants(shop_orders: DataFrame) -> DataFrame:
     )
 
 
+PAYMENT_TYPE_VARIANTS_SQL = r"""
+WITH s AS (SELECT payment_type, COUNT(*) AS n FROM shop_orders
+           WHERE payment_type IS NOT NULL GROUP BY payment_type)
+SELECT lower(regexp_replace(payment_type, '^\s+|\s+$', '', 'g')) AS payment_key,
+       list_sort(list(payment_type)) AS variants, CAST(SUM(n) AS BIGINT) AS order_count
+FROM s GROUP BY 1
+"""
+
+
 def shared_emails(customers: DataFrame) -> DataFrame:
     """Email keys carried by two or more customer ids."""
     pairs = (
@@ -273,6 +282,14 @@ def shared_emails(customers: DataFrame) -> DataFrame:
     )
 
 
+SHARED_EMAILS_SQL = r"""
+WITH k AS (SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, id
+           FROM customers WHERE email IS NOT NULL)
+SELECT email_key, COUNT(*) AS customer_count, list_sort(list(id)) AS customer_ids
+FROM k GROUP BY email_key HAVING COUNT(*) >= 2
+"""
+
+
 def low_stock_products(products: DataFrame, threshold: int = 10) -> DataFrame:
     """Products with non-null stock below the threshold, negatives included."""
     return products.where(F.col("stock") < F.lit(threshold)).select(
