@@ -179,6 +179,37 @@ def merge_cast_lines(
     )
 
 
+def delete_by_id(shop, table: str, ids: DataFrame) -> DataFrame:
+    """Delete rows of any shop table by id, keeping those a child table still references.
+
+    The children are every table with a foreign key to `table`. Returns the
+    remaining rows with status 'blocked' (requested but still referenced) or
+    'kept'. Nothing cascades.
+    """
+    from orderlens.schema import EDGES, TABLES
+
+    current = shop.table(table)
+    requested = ids.select("id").where(F.col("id").isNotNull()).distinct()
+    references = None
+    for edge in EDGES:
+        if edge.parent == table:
+            refs = shop.table(edge.child).select(F.col(edge.column).alias("id"))
+            references = refs if references is None else references.unionByName(refs)
+    if references is None:
+        blocked = requested.limit(0).withColumn("_blocked", F.lit(True))
+    else:
+        blocked = references.join(requested, "id", "left_semi").distinct().withColumn("_blocked", F.lit(True))
+    return (
+        current.join(requested.withColumn("_requested", F.lit(True)), "id", "left")
+        .join(blocked, "id", "left")
+        .where(F.col("_requested").isNull() | F.col("_blocked").isNotNull())
+        .select(
+            *TABLES[table].fieldNames(),
+            F.when(F.col("_requested").isNotNull(), "blocked").otherwise("kept").alias("status"),
+        )
+    )
+
+
 def delete_rows(shop_orders: DataFrame, order_lines: DataFrame, ids: DataFrame) -> DataFrame:
     """Delete orders by id unless a line still references them; nothing cascades.
 

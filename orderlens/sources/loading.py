@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions import casts
 
@@ -58,6 +59,33 @@ def cast_columns(raw: DataFrame, spec: Sequence[tuple[str, Caster]]) -> DataFram
     )
 
 
+def casts_for(schema: T.StructType) -> tuple[tuple[str, Caster], ...]:
+    """The strict cast of every column of a declared schema, by its type."""
+    def caster(dtype: T.DataType) -> Caster:
+        if isinstance(dtype, T.LongType):
+            return casts.to_long
+        if isinstance(dtype, T.IntegerType):
+            return casts.to_int
+        if isinstance(dtype, T.DecimalType):
+            return casts.to_money
+        if isinstance(dtype, T.TimestampNTZType):
+            return casts.to_wallclock
+        return casts.keep_text
+
+    return tuple((f.name, caster(f.dataType)) for f in schema.fields)
+
+
+def cast_to_table(raw: DataFrame, table: str) -> DataFrame:
+    """Cast raw text columns into one shop table's declared types, keeping every row.
+
+    Columns of `raw` that the table does not declare are passed through.
+    Adds `reject_column` and `status` as `cast_columns` does.
+    """
+    from orderlens.schema import TABLES
+
+    return cast_columns(raw, casts_for(TABLES[table]))
+
+
 def load_table(line_feed: DataFrame) -> DataFrame:
     """Cast raw order-line text to the order_lines types, keeping every row."""
     return cast_columns(line_feed, LINE_FEED_CASTS).select(

@@ -70,6 +70,32 @@ def stored_row_counts(shop: Shop) -> DataFrame:
 CLUSTERED_ORDERS = T.StructType(ORDERS.fields + [T.StructField("order_month", T.DateType())])
 
 
+def layout_table(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    bloom_filter_on: Sequence[str] = (),
+    max_rows_per_file: int = 5_000_000,
+) -> None:
+    """Write a table laid out so that reads on its keys skip files.
+
+    Rows are range-partitioned on the partition and sort columns (plus `id`
+    when the table has one, so a single hot key value is still split across
+    tasks), sorted within files so Parquet min/max statistics are tight, and
+    written into partition folders; bloom filters serve equality lookups.
+    Adaptive execution merges small ranges and `max_rows_per_file` bounds
+    each file.
+    """
+    refuse_existing(spark, path)
+    keys = [*partition_by, *sort_by] + (["id"] if "id" in df.columns and "id" not in sort_by else [])
+    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+    options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_filter_on}
+    options["maxRecordsPerFile"] = str(max_rows_per_file)
+    write_table(laid_out, path, list(partition_by), **options)
+
+
 def cluster_table(
     spark: SparkSession, shop_orders: DataFrame, path: str, max_rows_per_file: int = 5_000_000
 ) -> DataFrame:
@@ -78,20 +104,10 @@ def cluster_table(
     Files are partitioned by `order_month` and sorted by `customer_id`, so a
     date range prunes whole folders and a customer lookup skips files and row
     groups by their min/max statistics. A bloom filter on `id` serves key
-    lookups. Range partitioning on (month, customer, id) splits a month over
-    several tasks and even splits one very large customer, so no single task
-    writes a hot key's whole history; adaptive execution merges small ranges,
-    and `max_rows_per_file` bounds each file.
+    lookups. Returns the stored table read back, with `order_month` as a date.
     """
-    refuse_existing(spark, path)
     months = shop_orders.select(*ORDERS.fieldNames(), month_start("ordered_at").alias("order_month"))
-    laid_out = months.repartitionByRange("order_month", "customer_id", "id").sortWithinPartitions(
-        "order_month", "customer_id", "id"
-    )
-    write_table(
-        laid_out, path, ["order_month"],
-        **{"parquet.bloom.filter.enabled#id": "true", "maxRecordsPerFile": str(max_rows_per_file)},
-    )
+    layout_table(spark, months, path, ["order_month"], ["customer_id"], ["id"], max_rows_per_file)
     return read_clustered_orders(spark, path)
 
 

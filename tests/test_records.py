@@ -100,3 +100,24 @@ def test_line_feed_may_reference_an_order_of_the_same_batch(spark):
     merged = records.upsert_order_lines(s.order_lines, s.products, orders, feed)
     assert _statuses(merged.where("status != 'current'")) == [(71, "missing_parent"), (72, "bad_value")]
     assert records.current_rows(merged).where(F.col("id") == 70).count() == 1
+
+
+def test_delete_by_id_checks_every_child_table(spark):
+    s = hand_shop(spark)
+    ids = spark.createDataFrame([(2,), (4,)], "id bigint")
+    got = {r.id: r.status for r in records.delete_by_id(s, "products", ids).collect()}
+    assert got == {1: "kept", 2: "blocked", 3: "kept"}
+    sellers = {r.id: r.status for r in records.delete_by_id(s, "sellers", spark.createDataFrame(
+        [(3,), (1,)], "id bigint")).collect()}
+    assert sellers == {1: "blocked", 2: "kept"}
+
+
+def test_cast_to_table_uses_the_declared_types(spark):
+    from orderlens.sources.loading import cast_to_table
+
+    # Made-up export rows for the test.
+    raw = spark.createDataFrame([("7", "Lamp", "12.505", "3", "1", "2"), ("x", "Mug", "1,5", "", "1", "2")],
+                                "id string, name string, price string, stock string, category_id string, "
+                                "seller_id string")
+    got = [(r.id, r.price, r.stock, r.reject_column) for r in cast_to_table(raw, "products").collect()]
+    assert got == [(7, D("12.51"), 3, None), (None, None, None, "id")]

@@ -66,3 +66,14 @@ def test_deduplicate_keeps_every_distinct_line_once(spark, scratch):
     s = hand_shop(spark, order_lines=ROWS["order_lines"] + ROWS["order_lines"][:2])
     out = deduplicate_order_lines(spark, s.order_lines, scratch)
     assert out.count() == 6 and out.select("id").distinct().count() == 6
+
+
+def test_layout_table_keeps_rows_and_refuses_existing(spark, scratch):
+    s = hand_shop(spark)
+    from orderlens.sources.storage import layout_table
+
+    layout_table(spark, s.order_lines, scratch, sort_by=["order_id"], bloom_filter_on=["id"])
+    back = spark.read.schema(s.order_lines.schema).parquet(scratch)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, s.order_lines.collect()))
+    with pytest.raises(TargetExistsError):
+        layout_table(spark, s.order_lines, scratch)
