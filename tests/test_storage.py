@@ -77,3 +77,23 @@ def test_layout_table_keeps_rows_and_refuses_existing(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, s.order_lines.collect()))
     with pytest.raises(TargetExistsError):
         layout_table(spark, s.order_lines, scratch)
+
+
+def test_report_refresh_stores_the_four_reports(spark, sf001, scratch):
+    import datetime as dt
+
+    from orderlens.operators import reports
+    from orderlens.plans.batch_jobs import report_refresh
+    from orderlens.schema import read_shop
+
+    day = dt.date(2025, 1, 8)
+    summary = {r.report_name: r for r in report_refresh(spark, sf001, scratch, day).collect()}
+    assert set(summary) == {"best_selling_products", "top_customers_by_orders", "sales_by_category",
+                            "monthly_order_counts"}
+    s = read_shop(spark, sf001)
+    live = reports.sales_by_category(s.order_lines, s.products, s.categories)
+    stored = spark.read.parquet(summary["sales_by_category"].path)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, live.collect()))
+    assert summary["sales_by_category"].row_count == live.count()
+    with pytest.raises(TargetExistsError):
+        report_refresh(spark, sf001, scratch, day)
