@@ -139,8 +139,11 @@ def lookup(
         lo, hi = (_literal(v, dtype) for v in between)
         cond = (c >= lo) & (c < hi)
         if column == "ordered_at" and "order_month" in df.columns:
+            # The end is exclusive, so the last month is the one holding the
+            # instant just before it.
+            last = hi - F.expr("INTERVAL 1 MICROSECOND")
             cond = cond & (F.col("order_month") >= month_start(lo)) & (
-                F.col("order_month") <= month_start(hi)
+                F.col("order_month") <= month_start(last)
             )
     out = df.where(cond)
     return out.select(*columns) if columns else out

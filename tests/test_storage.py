@@ -48,9 +48,12 @@ def test_cluster_table_keeps_rows_and_lookups(spark, sf001, scratch):
     keys_before = lookup(orders, "customer_id", values=[42, 1, 3, 99], columns=["id"])
     keys_after = lookup(clustered, "customer_id", values=[42, 1, 3, 99], columns=["id"])
     assert sorted(keys_before.collect()) == sorted(keys_after.collect())
-    plan = after._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(order_month" in plan or "order_month#" in plan
-    assert "PushedFilters" in plan
+    jvm = spark.sparkContext._jvm
+    plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+        after._jdf.queryExecution(), "formatted")
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert ">= 2024-11-01" in partition_filters and "<= 2024-11-01" in partition_filters
+    assert "GreaterThanOrEqual(ordered_at" in plan
 
 
 def test_range_lookup_is_half_open(spark):
