@@ -131,3 +131,36 @@ def stream_feed_order_totals(
     accepted, _ = records.classify_changes(order_log, [records.Parent("customer_id", customers)])
     fed = orders.join(accepted.select("id"), "id", "left_semi")
     return records.order_totals(fed, lines).drop("customer_id")
+
+
+def compact_orders(
+    spark: SparkSession, work: str, shop_orders: DataFrame, customers: DataFrame, target: str
+) -> DataFrame:
+    """Fold the order change log into a new base table under `target` and return it.
+
+    The merge reads the whole log once; afterwards readers use `target` as the
+    base and the stream continues with a new work folder, so later merges on
+    read only see the rows that arrived since.
+    """
+    from orderlens.schema import ORDERS
+    from orderlens.sources.storage import write_table, refuse_existing
+
+    refuse_existing(spark, target)
+    log = change_log(spark, work, CAST_ORDER_FEED)
+    write_table(records.current_rows(records.merge_cast_orders(shop_orders, customers, log)), target)
+    return spark.read.schema(ORDERS).parquet(target)
+
+
+def compact_lines(
+    spark: SparkSession, work: str, order_lines: DataFrame, products: DataFrame,
+    merged_orders: DataFrame, target: str,
+) -> DataFrame:
+    """Fold the line change log into a new base table under `target` and return it."""
+    from orderlens.schema import ORDER_LINES
+    from orderlens.sources.storage import write_table, refuse_existing
+
+    refuse_existing(spark, target)
+    log = change_log(spark, work, CAST_LINE_FEED)
+    merged = records.merge_cast_lines(order_lines, products, merged_orders, log)
+    write_table(records.current_rows(merged), target)
+    return spark.read.schema(ORDER_LINES).parquet(target)
