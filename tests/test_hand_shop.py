@@ -139,3 +139,22 @@ def test_order_gaps_across_days_and_ties(spark):
     s = hand_shop(spark, shop_orders=orders)
     got = {r.order_id: r.gap_seconds for r in customer_order_gaps(s.shop_orders).collect()}
     assert got == {1: None, 2: 2, 3: 0, 4: (t(2024, 3, 1) - t(2024, 1, 2, 0, 0, 1)).total_seconds()}
+
+
+def test_price_history_across_seq_slices(spark, monkeypatch):
+    from orderlens.operators import timeseries
+    from orderlens.schema import PRODUCT_CHANGES
+
+    monkeypatch.setattr(timeseries, "SEQ_SLICE", 2)
+    t = dt.datetime
+    changes = [(1, "H", D(f"{200 + seq}.00"), 1, 1, 1, seq, t(2025, 1, 1, seq)) for seq in (1, 2, 3, 5, 9)]
+    changes += [(9, "New", D("5.00"), 1, 1, 1, 4, t(2025, 1, 2)), (9, "New", D("6.00"), 1, 1, 1, 4, t(2025, 1, 3))]
+    s = hand_shop(spark)
+    history = timeseries.product_price_history(s.products, spark.createDataFrame(changes, PRODUCT_CHANGES))
+    got = {(r.product_id, r.seq): (r.valid_from, r.valid_to, r.is_current) for r in history.collect()}
+    assert got[(1, 0)] == (None, t(2025, 1, 1, 1), False)
+    assert got[(1, 3)] == (t(2025, 1, 1, 3), t(2025, 1, 1, 5), False)
+    assert got[(1, 5)] == (t(2025, 1, 1, 5), t(2025, 1, 1, 9), False)
+    assert got[(1, 9)] == (t(2025, 1, 1, 9), None, True)
+    assert got[(2, 0)] == (None, None, True)
+    assert (9, 4) not in got
