@@ -39,3 +39,37 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_per_category_limits_before_the_shuffle(spark, sf001):
     plan = _plan(q.top_products_per_category(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_product_join_is_split_when_not_broadcast(spark):
+    from orderlens.operators import reports
+    from orderlens.schema import ORDER_LINES, PRODUCTS
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up lines: product 17 is on a third of them.
+        lines = spark.createDataFrame(spark.range(200000).selectExpr(
+            "id", "id % 5000 AS order_id", "CASE WHEN id % 3 = 0 THEN 17 ELSE id % 500 END AS product_id",
+            "1 AS quantity", "CAST(1.5 AS DECIMAL(18,2)) AS unit_price").rdd, ORDER_LINES)
+        products = spark.createDataFrame(spark.range(500).selectExpr(
+            "id", "CAST(id AS STRING) AS name", "CAST(2 AS DECIMAL(18,2)) AS price", "5 AS stock",
+            "1L AS category_id", "1L AS seller_id").rdd, PRODUCTS)
+        df = reports.discounted_lines(lines, products)
+        assert len(df.collect()) == 200000
+        plan = formatted(df)
+        assert "SortMergeJoin(skew=true)" in plan or "skewed" in plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
