@@ -26,6 +26,8 @@ BANDS = 10
 BAND_SAMPLES = 4
 # Shingles in more than this share of the documents weigh less than others.
 FREQUENT_SHARE = 0.01
+FEW_COMPONENTS = 4
+IDLE_ROUNDS = 2
 
 
 class FrequentShingles(NamedTuple):
@@ -210,39 +212,43 @@ def _similar(pairs: DataFrame, sets: DataFrame, frequent: FrequentShingles, simi
     return both.mapInArrow(check, "a binary, b binary")
 
 
-def _linked(members: DataFrame, sets: DataFrame, frequent: FrequentShingles, similarity: float) -> DataFrame:
+def _linked(members: DataFrame, sets: DataFrame, frequent: FrequentShingles, similarity: float) -> DataFrame | None:
     """Components of the similar pairs among texts that share a band.
 
-    Each round picks a few texts of every bucket as hubs and compares them with
-    those of its texts that are not yet connected with them. Groups of copies
-    collapse in the first round, and a bucket is done when its texts are all
-    connected. The number of hubs grows until every text of a remaining bucket
-    is one, so no pair of a bucket stays untested unless it is connected anyway.
+    Each round names one text of every component in a bucket, another one each
+    time, and compares those: all with each other where a bucket holds few
+    components, else all with the one from its largest. So a group of copies
+    collapses in the first round at one comparison per text, and what remains
+    is compared between components, never between all texts of a group. Rounds
+    end when every bucket is one component or some have brought nothing new.
     """
-    components, hubs, known = None, 2, None
+    components, known, turn, idle = None, None, 0, 0
     active = members.withColumn("root", F.col("node"))
     while True:
-        sized = active.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first"),
-                                           F.min("root").alias("low"), F.max("root").alias("high"))
-        order = F.pmod(F.xxhash64("node", "band", F.lit(hubs)), F.col("size"))
-        active = materialize(active.join(sized.where("low <> high"), "band")
-                             .withColumn("hub", (F.col("node") == F.col("first")) | (order < hubs))
-                             .select("band", "node", "root", "hub", "size"))
-        largest = active.agg(F.max("size")).first()[0]
-        if largest is None:
+        draw = F.xxhash64("node", F.lit(turn))
+        named = active.groupBy("band", "root").agg(F.min_by("node", draw).alias("node"), F.count(F.lit(1)).alias("texts"))
+        largest = F.max_by(F.struct("node"), F.struct("texts", draw))["node"]
+        buckets = named.groupBy("band").agg(F.count(F.lit(1)).alias("components"), largest.alias("largest"))
+        named = materialize(named.join(buckets.where("components > 1"), "band"))
+        if named.isEmpty():
             return components
-        chosen = active.where("hub").select("band", F.col("node").alias("centre"), F.col("root").alias("centre_root"))
-        pairs = (active.join(chosen, "band").where("root <> centre_root and (not hub or node > centre)")
-                 .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
-        found = _similar(pairs, sets, frequent, similarity)
-        known = materialize(found if known is None else known.union(found))
-        components = connected_components(known)
-        if largest <= hubs:
+        centres = named.where((F.col("components") <= FEW_COMPONENTS) | (F.col("node") == F.col("largest"))).select(
+            "band", F.col("node").alias("centre"))
+        pairs = named.join(centres, "band").where(
+            (F.col("node") != F.col("centre")) & ((F.col("components") > FEW_COMPONENTS) | (F.col("node") > F.col("centre"))))
+        pairs = pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
+        found = materialize(_similar(pairs, sets, frequent, similarity))
+        idle = idle + 1 if found.isEmpty() else 0
+        if idle == IDLE_ROUNDS:
             return components
-        known = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        active = (active.select("band", "node").join(components, "node", "left")
-                  .select("band", "node", F.coalesce("root", "node").alias("root")))
-        hubs *= 8
+        if not idle:
+            known = found if known is None else known.union(found)
+            components = connected_components(known)
+            known = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            active = members.join(components, "node", "left").select(
+                "band", "node", F.coalesce("root", "node").alias("root"))
+        active = active.join(named.select("band").distinct(), "band", "left_semi")
+        turn += 1
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
