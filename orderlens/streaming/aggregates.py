@@ -110,13 +110,13 @@ def late_order_counts(feed: DataFrame) -> DataFrame:
     time counts as a bad time and never as late.
     """
     ordered_at, _ = casts.to_wallclock(F.col("ordered_at"))
-    waited = F.expr("timestampdiff(MICROSECOND, _ordered_at, received_at)")
+    late = F.expr("received_at - _ordered_at > interval 24 hours")
     return (
         feed.select(ordered_at.alias("_ordered_at"), "received_at")
         .groupBy(F.col("received_at").cast("date").alias("received_date"))
         .agg(
             F.count(F.lit(1)).alias("feed_rows"),
-            F.count(F.when(waited > F.lit(86_400_000_000), 1)).alias("late_rows"),
+            F.count(F.when(late, 1)).alias("late_rows"),
             F.count(F.when(F.col("_ordered_at").isNull(), 1)).alias("bad_time_rows"),
         )
     )
