@@ -1,10 +1,10 @@
 """Joins along the shop's five relationships.
 
-Joins that start from a parent are left outer joins, so parents without
-children survive once with null child columns. Output columns are renamed by
-entity (product_id, product_name, ...) so no name is ambiguous. Spark picks the
-strategy: a size-checked broadcast of the smaller side, or a sort-merge join
-whose skewed partitions adaptive execution splits.
+Joins that start from a parent keep parents without children once, with null
+child columns. Output columns are renamed by entity (product_id, product_name,
+...) so no name is ambiguous. Spark picks the strategy: a size-checked
+broadcast of the smaller side, or a sort-merge join whose skewed partitions
+adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import distinct_lines, line_amount
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Every parent with each of its children; parents without any are kept once.
+
+    An inner join plus the childless parents. In one left join, Spark could
+    neither split the children of a hot parent nor broadcast the parents.
+    """
+    matched = parents.join(children, key)
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return matched.unionByName(childless, allowMissingColumns=True)
+
+
 def customer_orders(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Each customer with each order; customers without orders kept once."""
     c = customers.select(
@@ -23,7 +34,7 @@ def customer_orders(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     o = shop_orders.where(F.col("customer_id").isNotNull()).select(
         F.col("id").alias("order_id"), "customer_id", "ordered_at", "total_amount", "payment_type"
     )
-    return c.join(o, "customer_id", "left").select(
+    return with_children(c, o, "customer_id").select(
         "customer_id", "first_name", "last_name", "email", "city", "registered_at",
         "order_id", "ordered_at", "total_amount", "payment_type",
     )
@@ -52,7 +63,7 @@ def order_items(shop_orders: DataFrame, order_lines: DataFrame, products: DataFr
             line_amount().alias("line_amount"),
         )
     )
-    return shop_orders.join(lines, "id", "left").select(
+    return with_children(shop_orders, lines, "id").select(
         F.col("id").alias("order_id"), "customer_id", "ordered_at", "total_amount", "payment_type",
         "line_id", "product_id", "product_name", "quantity", "unit_price", "line_amount",
     )
@@ -93,17 +104,12 @@ FROM products p JOIN categories c ON c.id = p.category_id JOIN sellers s ON s.id
 
 def category_products(categories: DataFrame, products: DataFrame) -> DataFrame:
     """Each category with its products; categories without products kept once."""
-    return (
-        categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
-        .join(
-            products.where(F.col("category_id").isNotNull()).select(
-                "category_id", F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-                "price", "stock",
-            ),
-            "category_id",
-            "left",
-        )
-        .select("category_id", "category_name", "product_id", "product_name", "price", "stock")
+    parents = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    children = products.where(F.col("category_id").isNotNull()).select(
+        "category_id", F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price", "stock"
+    )
+    return with_children(parents, children, "category_id").select(
+        "category_id", "category_name", "product_id", "product_name", "price", "stock"
     )
 
 
@@ -116,19 +122,14 @@ FROM categories c LEFT JOIN products p ON p.category_id = c.id
 
 def seller_products(sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Each seller with their products; sellers of nothing kept once."""
-    return (
-        sellers.select(F.col("id").alias("seller_id"), F.col("name").alias("seller_name"),
-                       F.col("address").alias("seller_address"))
-        .join(
-            products.where(F.col("seller_id").isNotNull()).select(
-                "seller_id", F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-                "price", "stock",
-            ),
-            "seller_id",
-            "left",
-        )
-        .select("seller_id", "seller_name", "seller_address", "product_id", "product_name",
-                "price", "stock")
+    parents = sellers.select(
+        F.col("id").alias("seller_id"), F.col("name").alias("seller_name"), F.col("address").alias("seller_address")
+    )
+    children = products.where(F.col("seller_id").isNotNull()).select(
+        "seller_id", F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price", "stock"
+    )
+    return with_children(parents, children, "seller_id").select(
+        "seller_id", "seller_name", "seller_address", "product_id", "product_name", "price", "stock"
     )
 
 
