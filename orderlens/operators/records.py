@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import distinct_lines, line_amount
 from orderlens.schema import CATEGORIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SELLERS
+from orderlens.session import materialize
 from orderlens.sources.loading import cast_order_feed, load_table
 
 
@@ -44,9 +45,10 @@ def classify_changes(
     """Split a change batch into (accepted, rejected); rejected rows carry `reason`.
 
     Copies per (key, seq) are counted with an aggregate, whose map-side part
-    folds even a row re-sent a great many times into one count per task; the
-    count is joined back on (key, seq). After that the remaining rows are
-    unique on (key, seq), and parents are checked with semi and anti joins.
+    folds even a row re-sent a great many times into one count per task. The
+    count and each parent's ids are then joined to the change rows, which stand
+    on the left so that a hot key can be split. The classified batch is stored,
+    as the merge reads it more than once.
     """
     bad_value = F.col("reject_column").isNotNull() if "reject_column" in changes.columns else F.lit(False)
     counts = (
@@ -54,25 +56,21 @@ def classify_changes(
         .groupBy(key, "seq")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    changes = changes.join(counts, [key, "seq"], "left")
-    first_reason = (
+    staged = changes.join(counts, [key, "seq"], "left")
+    orphan = F.lit(False)
+    for number, parent in enumerate(parents):
+        found = f"_parent_{number}"
+        ids = parent.table.select(F.col("id").alias(found)).where(F.col(found).isNotNull()).distinct()
+        staged = staged.join(ids, F.col(parent.column) == F.col(found), "left")
+        orphan = orphan | F.col(found).isNull()
+    reason = (
         F.when(bad_value, "bad_value")
         .when(F.col(key).isNull() | F.col("seq").isNull(), "null_key")
         .when(F.col("_copies") > 1, "duplicate_key")
+        .when(orphan, "missing_parent")
     )
-    staged = changes.withColumn("reason", first_reason)
-    candidates = staged.where(F.col("reason").isNull())
-    accepted = candidates
-    for parent in parents:
-        parent_ids = parent.table.select(F.col("id").alias("_parent_id"))
-        accepted = accepted.join(parent_ids, F.col(parent.column) == F.col("_parent_id"), "left_semi")
-    rejected = staged.where(F.col("reason").isNotNull())
-    if parents:
-        orphans = candidates.join(accepted.select(key, "seq"), [key, "seq"], "left_anti").withColumn(
-            "reason", F.lit("missing_parent")
-        )
-        rejected = rejected.unionByName(orphans)
-    return accepted.drop("reason", "_copies"), rejected.drop("_copies")
+    staged = materialize(staged.select(*changes.columns, reason.alias("reason")))
+    return staged.where(F.col("reason").isNull()).drop("reason"), staged.where(F.col("reason").isNotNull())
 
 
 def latest_per_key(accepted: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
