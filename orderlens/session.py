@@ -73,8 +73,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if not spark.sparkContext.getCheckpointDir():
+        # The context then names this folder to later calls.
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
