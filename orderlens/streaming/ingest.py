@@ -1,26 +1,29 @@
 """Keeping the order and line tables current from feeds read as streams.
 
-Each micro-batch casts its feed rows and appends them, as they are, to a
-change log (one epoch folder per batch; a replayed batch overwrites its own
-folder), and sets the rows that can never be accepted (text that does not
-cast, a null id) aside in a quarantine log. The current table is the base
-table merged with the whole change log by the same keyed merge as the batch
-upserts. Merging on read is what makes the stream exact: a copy of an
-(id, seq) pair that arrives later must reject the earlier copy too, and a
-line whose order arrives later must still be accepted.
+Each micro-batch casts its feed rows and appends them to a change log (one
+epoch folder per batch; a replayed batch overwrites its own folder). The base
+table is then merged with the whole log by the same keyed merge as the batch
+upserts, and the new table and the rejected rows with their reasons are stored
+under the batch's number. Merging the log rather than the batch is what makes
+the stream exact: a copy of an (id, seq) pair that arrives later must reject
+the earlier copy too, and a line whose order arrives later must still be
+accepted, and leave the quarantine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators import records
-from orderlens.schema import LINE_FEED, ORDER_FEED
+from orderlens.schema import LINE_FEED, ORDER_FEED, ORDER_LINES, ORDERS
 from orderlens.session import path_exists
 from orderlens.sources.loading import cast_order_feed, load_table
-from orderlens.streaming.runner import read_stream, run_to_end, write_epoch
+from orderlens.sources.storage import refuse_existing, write_table
+from orderlens.streaming.runner import latest_epoch, read_stream, run_to_end, write_epoch
 
 CAST_ORDER_FEED = T.StructType([
     T.StructField("id", T.LongType()),
@@ -47,18 +50,18 @@ CAST_LINE_FEED = T.StructType([
 ])
 
 
-def _land(cast_stream: DataFrame, work: str) -> None:
-    """Append every cast feed row to the change log; quarantine hopeless rows."""
-    log, quarantine = f"{work}/log", f"{work}/quarantine"
+def _ingest(
+    cast_stream: DataFrame, work: str, log_schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """After each micro-batch, store the merged table and the quarantine of all rows so far."""
+    spark = cast_stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_epoch(batch, log, batch_id)
-        hopeless = batch.where(F.col("reject_column").isNotNull() | F.col("id").isNull()).withColumn(
-            "reason", F.when(F.col("reject_column").isNotNull(), "bad_value").otherwise("null_key")
-        )
-        write_epoch(hopeless, quarantine, batch_id)
-        batch.unpersist()
+        write_epoch(batch, f"{work}/log", batch_id)
+        merged = merge(change_log(spark, work, log_schema))
+        write_epoch(records.current_rows(merged), f"{work}/table", batch_id)
+        rejected = merged.where(F.col("status") != "current").withColumnRenamed("status", "reason")
+        write_epoch(rejected, f"{work}/quarantine", batch_id)
 
     run_to_end(cast_stream, f"{work}/checkpoint", on_batch)
 
@@ -71,24 +74,25 @@ def change_log(spark: SparkSession, work: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(log)
 
 
-def land_order_feed(spark: SparkSession, source: str, work: str) -> DataFrame:
-    """Stream the order feed into its change log; returns the log."""
-    _land(cast_order_feed(read_stream(spark, source, ORDER_FEED)), work)
-    return change_log(spark, work, CAST_ORDER_FEED)
+def quarantine(spark: SparkSession, work: str, table: T.StructType) -> DataFrame:
+    """The rejected feed rows as of the last micro-batch, in the columns of `table` plus `reason`."""
+    schema = T.StructType([*table.fields, T.StructField("reason", T.StringType())])
+    folder = f"{work}/quarantine"
+    return latest_epoch(spark, folder, schema) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
 
-def land_line_feed(spark: SparkSession, source: str, work: str) -> DataFrame:
-    """Stream the line feed into its change log; returns the log."""
-    _land(load_table(read_stream(spark, source, LINE_FEED)), work)
-    return change_log(spark, work, CAST_LINE_FEED)
+def _table(spark: SparkSession, work: str, base: DataFrame, schema: T.StructType) -> DataFrame:
+    folder = f"{work}/table"
+    return latest_epoch(spark, folder, schema) if path_exists(spark, folder) else base
 
 
 def stream_order_feed_ingest(
     spark: SparkSession, source: str, shop_orders: DataFrame, customers: DataFrame, work: str
 ) -> DataFrame:
     """The order table after every feed row landed so far."""
-    log = land_order_feed(spark, source, work)
-    return records.current_rows(records.merge_cast_orders(shop_orders, customers, log))
+    _ingest(cast_order_feed(read_stream(spark, source, ORDER_FEED)), work, CAST_ORDER_FEED,
+            lambda log: records.merge_cast_orders(shop_orders, customers, log))
+    return _table(spark, work, shop_orders, ORDERS)
 
 
 def stream_line_feed_ingest(
@@ -104,8 +108,9 @@ def stream_line_feed_ingest(
     Lines are judged against `merged_orders`, the orders after their own feed,
     so a line that arrived before its order is accepted once the order exists.
     """
-    log = land_line_feed(spark, source, work)
-    return records.current_rows(records.merge_cast_lines(order_lines, products, merged_orders, log))
+    _ingest(load_table(read_stream(spark, source, LINE_FEED)), work, CAST_LINE_FEED,
+            lambda log: records.merge_cast_lines(order_lines, products, merged_orders, log))
+    return _table(spark, work, order_lines, ORDER_LINES)
 
 
 def stream_feed_order_totals(
@@ -120,14 +125,16 @@ def stream_feed_order_totals(
 ) -> DataFrame:
     """Stored total against the sum of lines for every order the order feed brought.
 
-    Both feeds are streamed into their change logs; the totals are then
-    computed over the merged orders and merged lines, so lines that arrived
-    before or long after their order still count.
+    Both feeds are ingested; the totals are then computed over the merged
+    orders and merged lines, so lines that arrived before or long after their
+    order still count. Lines are merged once more at the end, as an order may
+    arrive without a later line.
     """
-    order_log = land_order_feed(spark, order_source, f"{work}/orders")
-    line_log = land_line_feed(spark, line_source, f"{work}/lines")
-    orders = records.current_rows(records.merge_cast_orders(shop_orders, customers, order_log))
+    orders = stream_order_feed_ingest(spark, order_source, shop_orders, customers, f"{work}/orders")
+    stream_line_feed_ingest(spark, line_source, order_lines, products, orders, f"{work}/lines")
+    line_log = change_log(spark, f"{work}/lines", CAST_LINE_FEED)
     lines = records.current_rows(records.merge_cast_lines(order_lines, products, orders, line_log))
+    order_log = change_log(spark, f"{work}/orders", CAST_ORDER_FEED)
     accepted, _ = records.classify_changes(order_log, [records.Parent("customer_id", customers)])
     fed = orders.join(accepted.select("id"), "id", "left_semi")
     return records.order_totals(fed, lines).drop("customer_id")
@@ -136,15 +143,12 @@ def stream_feed_order_totals(
 def compact_orders(
     spark: SparkSession, work: str, shop_orders: DataFrame, customers: DataFrame, target: str
 ) -> DataFrame:
-    """Fold the order change log into a new base table under `target` and return it.
+    """Write the order table with every logged change folded in to `target` and return it.
 
-    The merge reads the whole log once; afterwards readers use `target` as the
-    base and the stream continues with a new work folder, so later merges on
-    read only see the rows that arrived since.
+    The result is a table for readers. The change log and `shop_orders` stay
+    the source of later merges: only they can tell that a late change has a
+    lower seq than a folded one, or repeats its id and seq.
     """
-    from orderlens.schema import ORDERS
-    from orderlens.sources.storage import write_table, refuse_existing
-
     refuse_existing(spark, target)
     log = change_log(spark, work, CAST_ORDER_FEED)
     write_table(records.current_rows(records.merge_cast_orders(shop_orders, customers, log)), target)
@@ -155,12 +159,8 @@ def compact_lines(
     spark: SparkSession, work: str, order_lines: DataFrame, products: DataFrame,
     merged_orders: DataFrame, target: str,
 ) -> DataFrame:
-    """Fold the line change log into a new base table under `target` and return it."""
-    from orderlens.schema import ORDER_LINES
-    from orderlens.sources.storage import write_table, refuse_existing
-
+    """Write the line table with every logged change folded in to `target`; the log is kept, as for orders."""
     refuse_existing(spark, target)
     log = change_log(spark, work, CAST_LINE_FEED)
-    merged = records.merge_cast_lines(order_lines, products, merged_orders, log)
-    write_table(records.current_rows(merged), target)
+    write_table(records.current_rows(records.merge_cast_lines(order_lines, products, merged_orders, log)), target)
     return spark.read.schema(ORDER_LINES).parquet(target)

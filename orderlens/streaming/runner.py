@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files landing in `folder`."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+BATCH_BYTES = 16 << 30
+
+
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame over the Parquet files landing in `folder`, about `batch_bytes` at a time."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def epoch_path(folder: str, batch_id: int) -> str:
@@ -43,7 +42,7 @@ def run_to_end(
 ) -> None:
     """Process everything available now in micro-batches, then stop.
 
-    `availableNow` keeps the per-trigger file limit, so the input is still
+    `availableNow` keeps the limit per trigger, so the input is still
     taken in several micro-batches; a later call with the same checkpoint
     picks up only files that arrived since.
     """
