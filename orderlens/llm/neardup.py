@@ -26,8 +26,9 @@ BANDS = 10
 BAND_SAMPLES = 4
 # Shingles in more than this share of the documents weigh less than others.
 FREQUENT_SHARE = 0.01
-FEW_COMPONENTS = 4
-IDLE_ROUNDS = 2
+# Components of a bucket that are all compared with each other: at first every text is one.
+FEW_TEXTS = 4
+FEW_COMPONENTS = 16
 
 
 class FrequentShingles(NamedTuple):
@@ -113,7 +114,7 @@ def _quantiles() -> tuple[np.ndarray, np.ndarray]:
     grid = np.linspace(0, 40, 400_001)
     below = 1 - np.exp(-grid) * (1 + grid)
     values = np.interp((np.arange(65_536) + 0.5) / 65_536, below, grid)
-    return values, np.log(values)
+    return values.astype(np.float32), np.log(values).astype(np.float32)
 
 
 def sample_bands(row: np.ndarray, hashed: np.ndarray, weight: np.ndarray, rows: int,
@@ -131,18 +132,19 @@ def sample_bands(row: np.ndarray, hashed: np.ndarray, weight: np.ndarray, rows:
         return keys
     firsts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
     present = row[firsts]
-    log_weight = np.log(weight)
+    log_weight = np.log(weight).astype(np.float32)
     even = not log_weight.any()
+    factors = mix(np.arange(1, 2 * BANDS * BAND_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
     for band in range(BANDS):
         key = np.full(len(firsts), band + 1, np.uint64)
-        for sample in range(BAND_SAMPLES):
-            draw = mix(hashed + np.uint64((1 + band * BAND_SAMPLES + sample) * 0x9E3779B97F4A7C15 % (1 << 64)))
-            r = values[(draw & np.uint64(0xFFFF)).astype(np.int64)]
-            b = ((draw >> np.uint64(32)).astype(np.float64)) / 4294967296.0
-            t = 0.0 if even else np.floor(log_weight / r + b)
-            score = logs[((draw >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.int64)] - r * (t - b + 1)
-            lowest = np.minimum.reduceat(score, firsts)
-            key = mix(key * np.uint64(0xD6E8FEB86659FD93) + lowest.view(np.uint64))
+        for sample in range(band * BAND_SAMPLES, (band + 1) * BAND_SAMPLES):
+            # The upper three 16-bit parts of the product are the draws for r, c and b.
+            draw = ((hashed ^ factors[2 * sample]) * factors[2 * sample + 1]).view(np.uint16).reshape(-1, 4)
+            r, c = values.take(draw[:, 3]), logs.take(draw[:, 2])
+            b = draw[:, 1].astype(np.float32) / np.float32(65_536)
+            score = c - r * (1 - b) if even else c - r * (np.floor(log_weight / r + b) - b + 1)
+            lowest = np.minimum.reduceat(score, firsts).view(np.uint32).astype(np.uint64)
+            key = mix(key * np.uint64(0xD6E8FEB86659FD93) + lowest)
         keys[present, band] = key
     return keys
 
@@ -220,11 +222,12 @@ def _linked(members: DataFrame, sets: DataFrame, frequent: FrequentShingles, sim
     components, else all with the one from its largest. So a group of copies
     collapses in the first round at one comparison per text, and what remains
     is compared between components, never between all texts of a group. Rounds
-    end when every bucket is one component or some have brought nothing new.
+    end when every bucket is one component or the last brought nothing new.
     """
-    components, known, turn, idle = None, None, 0, 0
+    components, known, turn = None, None, 0
     active = members.withColumn("root", F.col("node"))
     while True:
+        few = FEW_COMPONENTS if turn else FEW_TEXTS
         draw = F.xxhash64("node", F.lit(turn))
         named = active.groupBy("band", "root").agg(F.min_by("node", draw).alias("node"), F.count(F.lit(1)).alias("texts"))
         largest = F.max_by(F.struct("node"), F.struct("texts", draw))["node"]
@@ -232,21 +235,17 @@ def _linked(members: DataFrame, sets: DataFrame, frequent: FrequentShingles, sim
         named = materialize(named.join(buckets.where("components > 1"), "band"))
         if named.isEmpty():
             return components
-        centres = named.where((F.col("components") <= FEW_COMPONENTS) | (F.col("node") == F.col("largest"))).select(
+        centres = named.where((F.col("components") <= few) | (F.col("node") == F.col("largest"))).select(
             "band", F.col("node").alias("centre"))
         pairs = named.join(centres, "band").where(
-            (F.col("node") != F.col("centre")) & ((F.col("components") > FEW_COMPONENTS) | (F.col("node") > F.col("centre"))))
+            (F.col("node") != F.col("centre")) & ((F.col("components") > few) | (F.col("node") > F.col("centre"))))
         pairs = pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
         found = materialize(_similar(pairs, sets, frequent, similarity))
-        idle = idle + 1 if found.isEmpty() else 0
-        if idle == IDLE_ROUNDS:
+        if found.isEmpty():
             return components
-        if not idle:
-            known = found if known is None else known.union(found)
-            components = connected_components(known)
-            known = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
-            active = members.join(components, "node", "left").select(
-                "band", "node", F.coalesce("root", "node").alias("root"))
+        components = connected_components(found if known is None else known.union(found))
+        known = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        active = members.join(components, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
         active = active.join(named.select("band").distinct(), "band", "left_semi")
         turn += 1
 
