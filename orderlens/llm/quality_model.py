@@ -128,8 +128,8 @@ def train(docs: DataFrame, labels: DataFrame, usable=lambda id_col: F.lit(True),
           id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Fit on at most `rows` labelled documents for whose id `usable` holds; only their features reach the driver."""
     sample = labelled_sample(labels, "quality", usable, rows)
-    texts = docs.join(F.broadcast(sample), F.col(id_col) == F.col("label_id")).select(
-        "label", F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("text_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.join(F.broadcast(sample), F.col("text_id") == F.col("label_id")).select("label", "text")
 
     def features(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
