@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import materialize
+from orderlens.llm.tables import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select(
             F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        edges = materialize(smaller.distinct())
+        edges = store(smaller.distinct(), "component-links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or now[0] == 0:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.graph import connected_components
+from orderlens.llm.tables import store
 from orderlens.llm.textscan import mix, scan_words, text_slices, windows
-from orderlens.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -26,9 +26,11 @@ BANDS = 10
 BAND_SAMPLES = 4
 # Shingles in more than this share of the documents weigh less than others.
 FREQUENT_SHARE = 0.01
-# Components of a bucket that are all compared with each other: at first every text is one.
+# Texts of a bucket that are all compared with each other, in the first turn and later.
 FEW_TEXTS = 4
-FEW_COMPONENTS = 16
+MORE_TEXTS = 16
+# Texts of the largest component that the others of a larger bucket are compared with.
+CENTRES = 16
 
 
 class FrequentShingles(NamedTuple):
@@ -214,39 +216,53 @@ def _similar(pairs: DataFrame, sets: DataFrame, frequent: FrequentShingles, simi
     return both.mapInArrow(check, "a binary, b binary")
 
 
+def _candidates(active: DataFrame, few: int, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts from different components of a bucket.
+
+    A bucket of at most `few` texts gives all such pairs. In a larger one every
+    component is paired through one of its texts with up to CENTRES texts of the
+    largest component, and with all other components where these are few. The
+    texts chosen share bands with many others, as the origin of a group of
+    edited copies does, and come from other parts of the component each turn.
+    """
+    draw = F.xxhash64("node", F.lit(turn))
+    chosen = F.array_compact(F.array(*[
+        F.max_by("node", F.when(F.pmod(draw, F.lit(CENTRES)) == part, F.struct("ties", draw))) for part in range(CENTRES)]))
+    named = active.where(F.col("texts") > few).groupBy("band", "root").agg(
+        chosen.alias("chosen"), F.struct(F.count(F.lit(1)), F.max("ties"), "root").alias("rank"))
+    buckets = named.groupBy("band").agg(
+        F.count(F.lit(1)).alias("components"), F.max_by(F.struct("root", "chosen"), "rank").alias("largest"))
+    named = store(named.join(buckets.where("components > 1"), "band").select(
+        "band", "root", F.col("chosen")[0].alias("node"), "components", "largest"), "near-duplicate-buckets")
+    outside = named.where("root <> largest.root").select("node", F.explode("largest.chosen").alias("centre"))
+    listed = active.where(F.col("texts") <= few).select("band", "root", "node").union(
+        named.where(F.col("components") <= few).select("band", "root", "node"))
+    others = listed.select("band", F.col("root").alias("centre_root"), F.col("node").alias("centre"))
+    among = listed.join(others, "band").where("node > centre and root <> centre_root").select("node", "centre")
+    return outside.union(among).select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
+
+
 def _linked(members: DataFrame, sets: DataFrame, frequent: FrequentShingles, similarity: float) -> DataFrame | None:
     """Components of the similar pairs among texts that share a band.
 
-    Each round names one text of every component in a bucket, another one each
-    time, and compares those: all with each other where a bucket holds few
-    components, else all with the one from its largest. So a group of copies
-    collapses in the first round at one comparison per text, and what remains
-    is compared between components, never between all texts of a group. Rounds
-    end when every bucket is one component or the last brought nothing new.
+    The first turn collapses groups of copies at about one comparison per text
+    and bucket; later ones compare what remains between components, never all
+    texts of a group. Small buckets are compared in full by the second turn and
+    then left out. Turns end when one brings no new pair.
     """
     components, known, turn = None, None, 0
-    active = members.withColumn("root", F.col("node"))
     while True:
-        few = FEW_COMPONENTS if turn else FEW_TEXTS
-        draw = F.xxhash64("node", F.lit(turn))
-        named = active.groupBy("band", "root").agg(F.min_by("node", draw).alias("node"), F.count(F.lit(1)).alias("texts"))
-        largest = F.max_by(F.struct("node"), F.struct("texts", draw))["node"]
-        buckets = named.groupBy("band").agg(F.count(F.lit(1)).alias("components"), largest.alias("largest"))
-        named = materialize(named.join(buckets.where("components > 1"), "band"))
-        if named.isEmpty():
-            return components
-        centres = named.where((F.col("components") <= few) | (F.col("node") == F.col("largest"))).select(
-            "band", F.col("node").alias("centre"))
-        pairs = named.join(centres, "band").where(
-            (F.col("node") != F.col("centre")) & ((F.col("components") > few) | (F.col("node") > F.col("centre"))))
-        pairs = pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
-        found = materialize(_similar(pairs, sets, frequent, similarity))
-        if found.isEmpty():
+        few = MORE_TEXTS if turn else FEW_TEXTS
+        active = members if components is None else members.join(components, "node", "left")
+        root = F.col("node") if components is None else F.coalesce("root", "node")
+        found = store(_similar(_candidates(active.withColumn("root", root), few, turn), sets, frequent, similarity),
+                      "near-duplicate-pairs")
+        if not found.isEmpty():
+            components = connected_components(found if known is None else known.union(found))
+            known = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        elif turn:
             return components
-        components = connected_components(found if known is None else known.union(found))
-        known = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        active = members.join(components, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-        active = active.join(named.select("band").distinct(), "band", "left_semi")
+        members = members.where(F.col("texts") > few)
         turn += 1
 
 
@@ -256,21 +272,24 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("node"), F.lower(text).alias("text"))
     frequent = frequent_shingles(rows)
     bands = _band_keys(rows, frequent).select("node", F.explode("bands").alias("band")).distinct()
-    bands = materialize(bands)
-    shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = materialize(bands.join(shared.select("band"), "band").select("band", "node"))
-    involved = rows.join(members.select("node").distinct(), "node", "left_semi").select("node", "text")
-    sets = materialize(_shingle_sets(involved).dropDuplicates(["node"]))
+    bands = store(bands, "text-bands")
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = store(bands.join(shared, "band"), "shared-bands")
+    ties = store(shared.groupBy("node").agg(F.sum("texts").alias("ties")), "shared-texts")
+    members = store(shared.join(ties, "node"), "bucket-members")
+    involved = rows.join(ties, "node", "left_semi").select("node", "text")
+    sets = store(_shingle_sets(involved).dropDuplicates(["node"]), "shingle-sets")
     components = _linked(members, sets, frequent, similarity)
     keys = rows.select("id", "node")
     if components is not None:
         keys = keys.join(components, "node", "left").select("id", "node", F.coalesce("root", "node").alias("root"))
     else:
         keys = keys.withColumn("root", F.col("node"))
-    keys = materialize(keys)
+    keys = store(keys, "text-classes")
     classes = keys.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return keys.join(classes, "root")
 
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document: documents connected by near-duplicate pairs.
