@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.graph import connected_components
@@ -31,6 +31,8 @@ FEW_TEXTS = 4
 MORE_TEXTS = 16
 # Texts of the largest component that the others of a larger bucket are compared with.
 CENTRES = 16
+# Texts on either side of one cell when the texts that hold a shingle are paired.
+CELL_TEXTS = 256
 
 
 class FrequentShingles(NamedTuple):
@@ -242,28 +244,102 @@ def _candidates(active: DataFrame, few: int, turn: int) -> DataFrame:
     return outside.union(among).select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
 
 
+def _weighted_shingles(texts: DataFrame, frequent: FrequentShingles) -> DataFrame:
+    """One row for each shingle of a text with its weight and the weight of the whole text.
+
+    `texts` has node, root, shingles and counts.
+    """
+
+    def weigh(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            for k in range(batch.num_rows):
+                hashed = np.frombuffer(batch.column(2)[k].as_buffer(), np.uint64)
+                weight = _weights(hashed, np.frombuffer(batch.column(3)[k].as_buffer(), np.uint16), frequent)
+                own = pa.array(np.full(len(hashed), k))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(hashed.view(np.int64)),
+                     pa.array(weight), pa.array(np.full(len(hashed), weight.sum()))],
+                    names=["node", "root", "shingle", "weight", "total"])
+
+    return texts.select("node", "root", "shingles", "counts").mapInArrow(
+        weigh, "node binary, root binary, shingle long, weight double, total double")
+
+
+def _across(texts: DataFrame, frequent: FrequentShingles, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts from different components, among them every similar one.
+
+    Only shingles found in more than one component can be shared by such a pair.
+    They are put in one order, rare ones first. What two texts share lies at or
+    after their first common shingle, so the weight left there bounds their
+    similarity, and only pairs whose bound reaches the threshold are given. The
+    texts that hold a shingle are paired in cells of a grid, so a common shingle
+    is spread over many tasks. Texts of its largest component are never paired
+    with each other.
+    """
+    weighted = _weighted_shingles(texts, frequent)
+    between = weighted.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("held"), F.min("root").alias("low"), F.max("root").alias("high"))
+    between = between.where("low <> high").select("shingle", "held")
+    onwards = Window.partitionBy("node").orderBy(F.desc("held"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    least = similarity * (1 - 1e-9)
+    keys = weighted.join(between, "shingle").withColumn("left", F.sum("weight").over(onwards))
+    keys = store(keys.where(F.col("left") >= least * F.col("total")).select("shingle", "node", "root", "left", "total"),
+                 "rare-shingles")
+    held = keys.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("texts")).groupBy("shingle").agg(
+        F.sum("texts").alias("texts"), F.max(F.struct("texts", "root")).alias("main")).where("texts > main.texts")
+    rows = F.ceil((F.col("texts") - F.col("main.texts")) / CELL_TEXTS).cast("int")
+    columns = F.ceil(F.col("texts") / CELL_TEXTS).cast("int")
+    held = held.select("shingle", F.col("main.root").alias("main"), rows.alias("rows"), columns.alias("columns"))
+    keys = keys.join(held, "shingle")
+    draw = F.xxhash64("node", "shingle")
+    outside = keys.where("root <> main").select(
+        "shingle", F.pmod(draw, "rows").cast("int").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
+        F.struct("node", "root", "left", "total").alias("x"))
+    everyone = keys.select(
+        "shingle", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod(draw, "columns").cast("int").alias("column"),
+        F.struct("node", "root", "left", "total").alias("y"))
+    reach = F.least("x.left", "y.left") * (1 + least) >= least * (F.col("x.total") + F.col("y.total"))
+    paired = outside.join(everyone, ["shingle", "row", "column"]).where((F.col("x.root") != F.col("y.root")) & reach)
+    return paired.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def _linked(members: DataFrame, sets: DataFrame, frequent: FrequentShingles, similarity: float) -> DataFrame | None:
     """Components of the similar pairs among texts that share a band.
 
     The first turn collapses groups of copies at about one comparison per text
     and bucket; later ones compare what remains between components, never all
     texts of a group. Small buckets are compared in full by the second turn and
-    then left out. Turns end when one brings no new pair.
+    then left out. When a turn brings no new pair, the texts of larger buckets
+    that still hold several components are searched for every pair between these.
     """
     components, known, turn = None, None, 0
+
+    def rooted(texts: DataFrame) -> DataFrame:
+        if components is None:
+            return texts.withColumn("root", F.col("node"))
+        return texts.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    def join_up(found: DataFrame) -> DataFrame:
+        return connected_components(found if known is None else known.union(found))
+
     while True:
         few = MORE_TEXTS if turn else FEW_TEXTS
-        active = members if components is None else members.join(components, "node", "left")
-        root = F.col("node") if components is None else F.coalesce("root", "node")
-        found = store(_similar(_candidates(active.withColumn("root", root), few, turn), sets, frequent, similarity),
-                      "near-duplicate-pairs")
+        found = store(_similar(_candidates(rooted(members), few, turn), sets, frequent, similarity), "near-duplicate-pairs")
+        members = members.where(F.col("texts") > few)
         if not found.isEmpty():
-            components = connected_components(found if known is None else known.union(found))
+            components = join_up(found)
             known = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
         elif turn:
-            return components
-        members = members.where(F.col("texts") > few)
+            break
         turn += 1
+    rest = rooted(members)
+    open_bands = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rest = store(rest.join(open_bands, "band", "left_semi").select("node", "root").distinct(), "unsettled-texts")
+    if rest.isEmpty():
+        return components
+    found = store(_similar(_across(rest.join(sets, "node"), frequent, similarity), sets, frequent, similarity),
+                  "near-duplicate-pairs")
+    return components if found.isEmpty() else join_up(found)
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
