@@ -1,6 +1,6 @@
 """Find secrets in text: known patterns, and strings that nothing around them explains.
 
-Besides fixed patterns, a string near a word such as "key" or "credentials" is
+Besides fixed patterns, a string before or after a word such as "key" or "credentials" is
 reported when it is new: compressed with the surrounding text and a dictionary
 of common identifiers at hand, it still takes almost as many bytes as it has.
 """
@@ -8,6 +8,7 @@ of common identifiers at hand, it still takes almost as many bytes as it has.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,7 +25,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"passphrase|password|passwd|secret|token|credential|private|bearer|authorization|"
                        r"signature|access|api|key|auth|pwd", re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-CANDIDATE_CHARS = 16
+# The parts of such a run between equals signs: NAME=value is one run.
+PART = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 MASK = "[secret]"
 
@@ -51,6 +53,26 @@ def novelty(candidate: str, surrounding: str) -> float:
     return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
 
 
+def novel_span(text: str, start: int, end: int, spans: list[tuple[int, int, str]]) -> tuple[int, int] | None:
+    """The novel string in a run of characters, outside the given spans.
+
+    In a run with an equals sign inside, it begins with the first part that is
+    novel by itself, so a name does not hide the value after it.
+    """
+    def is_novel(start: int, end: int) -> bool:
+        string = text[start:end]
+        mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
+        covered = any(a < end and start < b for a, b, _ in spans)
+        around = text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]
+        return mixed and not covered and novelty(string, around) >= NOVELTY
+
+    if "=" in text[start:end].strip("="):
+        for part in PART.finditer(text, start, end):
+            if is_novel(*part.span()):
+                return part.start(), min([end, *(a for a, _, _ in spans if a >= part.end())])
+    return (start, end) if is_novel(start, end) else None
+
+
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret, by start and then in the order of `KINDS`.
 
@@ -61,19 +83,14 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    seen = {}
-    for word in SENSITIVE.finditer(text):
-        at, reach = word.start(), word.end() + REACH + CANDIDATE_CHARS
-        while near := CANDIDATE.search(text, at, reach):
-            start, at = near.start(), CANDIDATE.match(text, near.start()).end()
-            if start in seen:
-                continue
-            string = text[start:at]
-            mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-            covered = any(a < at and start < b for a, b, _ in spans)
-            around = text[max(0, start - CONTEXT):start] + " " + text[at:at + CONTEXT]
-            seen[start] = at if mixed and not covered and novelty(string, around) >= NOVELTY else None
-    spans += [(start, end, "novel") for start, end in seen.items() if end]
+    words = [word.span() for word in SENSITIVE.finditer(text)]
+    novel = []
+    for run in CANDIDATE.finditer(text) if words else ():
+        start, end = run.span()
+        nearest = bisect_left(words, start - REACH, key=lambda word: word[1])
+        if nearest < len(words) and words[nearest][0] <= end + REACH and (found := novel_span(text, start, end, spans)):
+            novel.append((*found, "novel"))
+    spans += novel
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
