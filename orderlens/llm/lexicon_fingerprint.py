@@ -1,8 +1,8 @@
 """Document fingerprints from terms of middling rarity (I-Match), in DataFrame operations only.
 
 Terms that very many or hardly any documents hold are ignored. What remains of
-a document's different terms falls into random subsets of the lexicon, and each
-subset gives one hash of its terms. Small edits change some hashes and leave
+a document's different terms gives one hash, and one more for each of several
+random subsets of the lexicon. Small edits change some hashes and leave
 others, so the share of equal hashes tells how alike two texts are.
 """
 
@@ -19,6 +19,7 @@ RAREST_SHARE = 1 / 5000
 COMMONEST_SHARE = 1 / 20
 SUBSETS = 16
 SUBSET_TERMS = 1
+HALF = (1 << 32) - 1
 # Documents are put in order within runs of this many consecutive ids.
 RUN_OF_IDS = 1000
 SEPARATORS = "\n\t\r.,;:!?()\"'|*$%&#<>"
@@ -65,69 +66,78 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint_texts(rows: DataFrame, keys: list[str], texts: list[str], terms: DataFrame) -> DataFrame:
-    """For each text column a structure of its level and its hashes at that level and the next.
-
-    At level n the lexicon is cut into SUBSETS * 2^n random parts, of which
-    the first SUBSETS count, so long texts too have few terms in each. A text's
-    level follows from its number of terms. The exclusive or of the term hashes
-    stands for hashing the sorted terms: both depend only on which terms there
-    are. A part without terms has the hash 0. `keys` tell the rows
-    apart and are handed on.
+    """For each text column a structure of its level, its hashes at that level and the next, and one hash of all its terms.
+
+    Terms outside the lexicon are left out, except in a text that has no others.
+    `whole` covers every term that counts. At level n the terms are also cut into
+    SUBSETS * 2^n random parts, of which the first SUBSETS are hashed to estimate
+    likeness, so long texts too have few terms in each. A text's level follows
+    from its number of terms. The exclusive or of the term hashes stands for
+    hashing the sorted terms: both depend only on which terms there are. A part
+    without terms has the hash 0. `keys` tell the rows apart and are handed on.
     """
-    # The last version has no terms; it keeps a row whose texts have none in the lexicon.
-    none = F.struct(F.lit(len(texts)).alias("version"), F.lit(None).cast("array<string>").alias("terms"))
     versions = F.explode(F.array(*[F.struct(F.lit(n).alias("version"), terms_of(F.col(name)).alias("terms"))
-                                   for n, name in enumerate(texts)], none)).alias("v")
+                                   for n, name in enumerate(texts)])).alias("v")
     level = F.greatest(F.lit(0), F.floor(F.log2(F.size("v.terms") / (SUBSETS * SUBSET_TERMS)))).cast("int")
     exploded = (rows.select(*keys, versions)
                 .select(*keys, "v.version", F.coalesce(level, F.lit(0)).alias("level"), F.explode_outer("v.terms").alias("word"))
                 .withColumn("term", F.when(F.col("word").isNotNull(), F.xxhash64("word"))))
+    known = exploded.join(F.broadcast(terms.withColumn("known", F.lit(1))), "term", "left")
     hashed = F.xxhash64("term", F.lit(1))
     parts = SUBSETS * F.pow(F.lit(2), F.col("level")).cast("long")
-    exploded = exploded.select(*keys, "version", "level", "term", F.pmod(hashed, parts).alias("part"),
-                               F.pmod(hashed, 2 * parts).alias("finer_part"), F.xxhash64("term", F.lit(2)).alias("hash"))
-    counted = exploded.where(f"part < {SUBSETS} or finer_part < {SUBSETS} or version = {len(texts)}")
-    known = counted.join(F.broadcast(terms.withColumn("known", F.lit(True))), "term", "left")
-    known = known.where(f"known or version = {len(texts)}")
-    sums = []
-    for n in range(len(texts)):
-        for column in ("part", "finer_part"):
-            sums += [F.bit_xor(F.when((F.col("version") == n) & (F.col(column) == part), F.col("hash")))
-                     .alias(f"{column}_{n}_{part}") for part in range(SUBSETS)]
-    found = known.groupBy(*keys).agg(*sums, *[F.max(F.when(F.col("version") == n, F.col("level"))).alias(f"level_{n}")
-                                              for n in range(len(texts))])
-
-    def hashes(column: str, n: int) -> Column:
-        return F.array(*[F.coalesce(F.col(f"{column}_{n}_{part}"), F.lit(0)) for part in range(SUBSETS)])
-
-    return found.select(*keys, *[F.struct(F.coalesce(F.col(f"level_{n}"), F.lit(0)).alias("level"),
-                                          hashes("part", n).alias("hashes"), hashes("finer_part", n).alias("finer"))
-                                 .alias(f"{name}_print") for n, name in enumerate(texts)])
+    part, finer_part = F.pmod(hashed, parts), F.pmod(hashed, 2 * parts)
+    # The upper half of a sum is the hash of a part, the lower half that of the finer part, which lies within it.
+    short = F.xxhash64("term", F.lit(2)).bitwiseAND(F.lit(HALF))
+    both = F.shiftleft(short, 32).bitwiseOR(F.when(part == finer_part, short).otherwise(F.lit(0)))
+    group = 2 * F.col("version") + F.coalesce("known", F.lit(0))
+    counted = known.select(
+        *keys, "version", "level", group.alias("group"), F.when(F.col("term").isNotNull(), F.xxhash64("term", F.lit(3))).alias("hash"),
+        F.when(F.col("term").isNotNull() & (part < SUBSETS), SUBSETS * group + part).alias("slot"), both.alias("both"))
+    sums = [F.bit_xor(F.when(F.col("slot") == slot, F.col("both"))).alias(f"sum_{slot}")
+            for slot in range(2 * len(texts) * SUBSETS)]
+    wholes = [F.bit_xor(F.when(F.col("group") == n, F.col("hash"))).alias(f"whole_{n}") for n in range(2 * len(texts))]
+    found = counted.groupBy(*keys).agg(*sums, *wholes, *[
+        F.max(F.when(F.col("version") == n, F.col("level"))).alias(f"level_{n}") for n in range(len(texts))])
+
+    def fingerprint(n: int) -> Column:
+        def chosen(inside: str, outside: str) -> Column:
+            return F.coalesce(F.when(F.col(f"whole_{2 * n + 1}").isNotNull(), F.col(inside)).otherwise(F.col(outside)), F.lit(0))
+
+        both = F.array(*[chosen(f"sum_{(2 * n + 1) * SUBSETS + part}", f"sum_{2 * n * SUBSETS + part}")
+                         for part in range(SUBSETS)])
+        return F.struct(F.col(f"level_{n}").alias("level"),
+                        F.transform(both, lambda h: F.shiftrightunsigned(h, 32)).alias("hashes"),
+                        F.transform(both, lambda h: h.bitwiseAND(F.lit(HALF))).alias("finer"),
+                        chosen(f"whole_{2 * n + 1}", f"whole_{2 * n}").alias("whole"))
+
+    return found.select(*keys, *[fingerprint(n).alias(f"{name}_print") for n, name in enumerate(texts)])
 
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as a string: its level and the hashes in hexadecimal."""
     def joined(hashes: Column) -> Column:
-        return F.concat_ws(".", F.transform(hashes, lambda h: F.hex(F.pmod(h, F.lit(1 << 32)))))
+        return F.concat_ws(".", F.transform(hashes, F.hex))
 
-    return F.concat_ws("-", fingerprint["level"].cast("string"), joined(fingerprint["hashes"]), joined(fingerprint["finer"]))
+    return F.concat_ws("-", fingerprint["level"].cast("string"), joined(fingerprint["hashes"]), joined(fingerprint["finer"]),
+                       F.hex(fingerprint["whole"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the subsets in which either text has terms, 0 to 1.
 
-    Equal fingerprints have 1. Texts more than one level apart, one with at
-    least twice the terms of the other, have 0.
+    Only texts with the same terms have 1: the hash of all terms counts as one
+    more subset. Other texts more than one level apart, one with at least twice
+    the terms of the other, have 0.
     """
     def share(pairs: Column) -> Column:
         filled = F.filter(pairs, lambda p: (p["x"] != 0) | (p["y"] != 0))
         equal = F.filter(filled, lambda p: p["x"] == p["y"])
-        return F.coalesce(F.try_divide(F.size(equal), F.size(filled)), F.lit(0.0))
+        return F.size(equal) / (F.size(filled) + 1)
 
     def pairs(x: Column, y: Column) -> Column:
         return F.zip_with(x, y, lambda p, q: F.struct(p.alias("x"), q.alias("y")))
 
-    return (F.when(a == b, 1.0)
+    return (F.when(a["whole"] == b["whole"], 1.0)
             .when(a["level"] == b["level"], share(F.concat(pairs(a["hashes"], b["hashes"]), pairs(a["finer"], b["finer"]))))
             .when(a["level"] == b["level"] + 1, share(pairs(a["hashes"], b["finer"])))
             .when(a["level"] + 1 == b["level"], share(pairs(a["finer"], b["hashes"])))
