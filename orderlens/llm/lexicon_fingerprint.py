@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.tables import store
 
-# Shares of the documents that hold a term. The lexicon has at most 1 / RAREST_SHARE
-# times as many terms as a document has different ones, however large the corpus.
+# Shares of the different texts that hold a term. The lexicon has at most 1 / RAREST_SHARE
+# times as many terms as a text has different ones, however large the corpus.
 RAREST_SHARE = 1 / 5000
 COMMONEST_SHARE = 1 / 20
 SUBSETS = 16
@@ -32,9 +32,17 @@ def terms_of(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame) -> DataFrame:
-    """Hashes of the terms inside the band of document frequencies, counted over all texts."""
-    total = texts.count()
-    held = texts.select(F.explode(terms_of(F.col("text"))).alias("term")).select(F.xxhash64("term").alias("term"))
+    """Hashes of the terms inside the band of document frequencies, counted over all different texts.
+
+    Copies count once, so a text that is repeated very often does not make its terms common.
+    """
+    keyed = texts.select("text", F.unhex(F.md5("text")).alias("key"))
+    copies = store(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
+    total = copies.count()
+    repeated = copies.where("copies > 1").select("key")
+    once = keyed.join(repeated, "key", "left_anti").select("text")
+    different = once.union(keyed.join(repeated, "key", "left_semi").select("text").distinct())
+    held = different.select(F.explode(terms_of(F.col("text"))).alias("term")).select(F.xxhash64("term").alias("term"))
     counts = held.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     band = F.col("documents").between(RAREST_SHARE * total, max(COMMONEST_SHARE * total, 1))
     return store(counts.where(band).select("term"), "lexicon")
