@@ -8,10 +8,14 @@ show, write or count the result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import integrity, joins, records, reports
+from orderlens.operators import forecast, integrity, joins, records, reports
+from orderlens.plans import upkeep_jobs
 from orderlens.schema import read_shop, read_table
+from orderlens.session import new_folder
 from orderlens.sources.loading import load_table as cast_line_feed
 
 
@@ -421,6 +425,31 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_support: float =
     return op(lines, min_support)
 
 
+# Upkeep of the tables. Each job writes below a new folder.
+
+def build_valid_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the shop without rows that break a key; each broken key of the rows set aside."""
+    return upkeep_jobs.build_valid_shop(spark, folder, new_folder(spark, "valid_shop"))
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge customers that share an email and move their orders; a row per customer that stays."""
+    return upkeep_jobs.merge_duplicate_customers(spark, folder, new_folder(spark, "merged_customers"))
+
+
+def anonymize_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with names and emails erased where nothing happened since the start of 2023."""
+    return upkeep_jobs.anonymize_inactive_customers(spark, folder, new_folder(spark, "anonymized"))
+
+
+def product_demand_forecast(
+    spark: SparkSession, folder: str, forecast_month: dt.date = dt.date(2024, 12, 1)
+) -> DataFrame:
+    """Units each product is expected to sell in a month, learnt from the orders before it."""
+    products, orders, lines = _t(spark, folder, "products", "shop_orders", "order_lines")
+    return forecast.product_demand_forecast(products, orders, lines, forecast_month)
+
+
 # Trained models.
 
 def customer_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
