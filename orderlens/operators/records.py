@@ -378,6 +378,18 @@ def _build_merge_sql():
         "upsert_order_lines": f"WITH {l_ctes}\n{l_select}",
         "upsert_products": f"WITH {p_ctes}\n{p_select}",
         "current_orders": f"WITH {o_ctes}\nSELECT * FROM o_cur",
+        "folded_orders": (
+            f"WITH {o_ctes}\nSELECT t.*, CAST(NULL AS BIGINT) AS seq FROM shop_orders t "
+            "WHERE NOT EXISTS (SELECT 1 FROM o_w w WHERE w.id = t.id) "
+            f"UNION ALL SELECT {', '.join(order_cols)}, seq FROM o_w"),
+        "lines_per_range": (
+            f"WITH {l_ctes},\n"
+            "r AS (SELECT CAST(floor(id / 100000.0) AS BIGINT) AS range_no, COUNT(*) AS row_count FROM l_cur GROUP BY 1),\n"
+            "f AS (SELECT CAST(floor(w.id / 100000.0) AS BIGINT) AS range_no, "
+            "COUNT(*) FILTER (WHERE w.id NOT IN (SELECT id FROM order_lines)) AS inserted, "
+            "COUNT(*) FILTER (WHERE w.id IN (SELECT id FROM order_lines)) AS updated FROM l_w w GROUP BY 1)\n"
+            "SELECT range_no, row_count, COALESCE(inserted, 0) AS inserted, COALESCE(updated, 0) AS updated "
+            "FROM r LEFT JOIN f USING (range_no)"),
         "current_lines": f"WITH {l_ctes}\nSELECT * FROM l_cur",
         "current_products": f"WITH {p_ctes}\nSELECT * FROM p_cur",
         "feed_reject_summary": reject_summary,
@@ -391,6 +403,8 @@ UPSERT_ORDERS_SQL = _MERGE_SQL["upsert_orders"]
 UPSERT_ORDER_LINES_SQL = _MERGE_SQL["upsert_order_lines"]
 UPSERT_PRODUCTS_SQL = _MERGE_SQL["upsert_products"]
 MERGED_ORDERS_SQL = _MERGE_SQL["current_orders"]
+FOLDED_ORDERS_SQL = _MERGE_SQL["folded_orders"]
+LINES_PER_RANGE_SQL = _MERGE_SQL["lines_per_range"]
 MERGED_ORDER_LINES_SQL = _MERGE_SQL["current_lines"]
 MERGED_PRODUCTS_SQL = _MERGE_SQL["current_products"]
 FEED_REJECT_SUMMARY_SQL = _MERGE_SQL["feed_reject_summary"]

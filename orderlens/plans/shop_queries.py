@@ -442,6 +442,11 @@ def anonymize_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep_jobs.anonymize_inactive_customers(spark, folder, new_folder(spark, "anonymized"))
 
 
+def merge_lines_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the line feed into lines stored by id range; a row per range with what changed in it."""
+    return upkeep_jobs.merge_lines_by_range(spark, folder, new_folder(spark, "lines_by_range"))
+
+
 def product_demand_forecast(
     spark: SparkSession, folder: str, forecast_month: dt.date = dt.date(2024, 12, 1)
 ) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import customers as people
-from orderlens.operators import validity
-from orderlens.schema import CUSTOMERS, ORDERS, TABLES, read_shop, read_table, table_path
+from orderlens.operators import records, validity
+from orderlens.schema import CUSTOMERS, ORDER_LINES, ORDERS, TABLES, read_shop, read_table, table_path
 from orderlens.session import materialize
+from orderlens.sources.loading import load_table
+from orderlens.sources.ranges import RANGE_WIDTH, RangeTable, range_number, touched_ranges
 from orderlens.sources.storage import refuse_existing, with_declared_types, write_table
 
 ANONYMIZE_BEFORE = "2023-01-01 00:00:00"
@@ -70,3 +73,31 @@ def anonymize_inactive_customers(
     stored = spark.read.schema(result.schema).parquet(flagged)
     write_table(stored.drop("anonymized"), table_path(target, "customers"))
     return stored
+
+
+def merge_lines_by_range(spark: SparkSession, source: str, target: str, width: int = RANGE_WIDTH) -> DataFrame:
+    """Store the order lines cut into id ranges and merge the line feed into the ranges it touches.
+
+    Lines are judged as in any line merge, against the orders after their own
+    feed; rejected ones go to `quarantine`. Returns a row per range with its
+    stored rows and how many ids the feed inserted and updated there.
+    """
+    refuse_existing(spark, target)
+    shop = read_shop(spark, source)
+    lines = RangeTable(spark, f"{target.rstrip('/')}/order_lines", ORDER_LINES, width)
+    lines.replace(shop.order_lines)
+    order_ids = records.merged_order_ids(shop.shop_orders, shop.customers, read_table(spark, source, "order_feed"))
+    accepted, rejected = records.classify_changes(
+        load_table(read_table(spark, source, "line_feed")),
+        [records.Parent("order_id", order_ids), records.Parent("product_id", shop.products)])
+    write_table(rejected, quarantine_path(target, "line_feed"))
+    winners = materialize(records.latest_per_key(accepted, ORDER_LINES.fieldNames()))
+    # Which fed ids were there before is settled before the merge replaces them.
+    before = lines.read(touched_ranges(winners, width)).select("id", F.lit(True).alias("known")).distinct()
+    fed = materialize(winners.select("id").join(before, "id", "left").groupBy(range_number("id", width).alias("range_no")).agg(
+        F.count(F.when(F.col("known").isNull(), 1)).alias("inserted"), F.count("known").alias("updated")))
+    lines.merge(winners)
+    rows = lines.read().groupBy(range_number("id", width).alias("range_no")).agg(F.count(F.lit(1)).alias("row_count"))
+    none = F.lit(0).cast("bigint")
+    return rows.join(fed, "range_no", "left").select(
+        "range_no", "row_count", F.coalesce("inserted", none).alias("inserted"), F.coalesce("updated", none).alias("updated"))

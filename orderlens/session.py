@@ -102,6 +102,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder on the file system Spark writes to; none if it is missing."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme for Python-side checks on local paths."""
     return path[len("file:"):] if path.startswith("file:") else os.fspath(path)

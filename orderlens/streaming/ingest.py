@@ -1,98 +1,74 @@
 """Keeping the order and line tables current from feeds read as streams.
 
-Each micro-batch casts its feed rows and appends them to a change log (one
-epoch folder per batch; a replayed batch overwrites its own folder). The base
-table is then merged with the whole log by the same keyed merge as the batch
-upserts, and the new table and the rejected rows with their reasons are stored
-under the batch's number. Merging the log rather than the batch is what makes
-the stream exact: a copy of an (id, seq) pair that arrives later must reject
-the earlier copy too, and a line whose order arrives later must still be
-accepted, and leave the quarantine.
+Each micro-batch is cast and folded into a table that keeps earlier versions
+of its rows (see `orderlens.operators.folding`). The result is that of one
+merge of the whole feed, however the feed is cut into batches: a copy of an
+(id, seq) pair that arrives later rejects the earlier copy too. A fold reads
+and rewrites only the id ranges that the batch touches, and a batch replayed
+after a failure is recognised by its number and skipped if it was stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators import records
+from orderlens.operators.folding import FoldingTable
+from orderlens.operators.records import Parent
 from orderlens.schema import LINE_FEED, ORDER_FEED, ORDER_LINES, ORDERS
-from orderlens.session import path_exists
 from orderlens.sources.loading import cast_order_feed, load_table
-from orderlens.sources.storage import refuse_existing, write_table
-from orderlens.streaming.runner import latest_epoch, read_stream, run_to_end, write_epoch
-
-CAST_ORDER_FEED = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("ordered_at", T.TimestampNTZType()),
-    T.StructField("total_amount", T.DecimalType(18, 2)),
-    T.StructField("payment_type", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("reject_column", T.StringType()),
-])
-
-CAST_LINE_FEED = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", T.DecimalType(18, 2)),
-    T.StructField("seq", T.LongType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("reject_column", T.StringType()),
-])
+from orderlens.streaming.runner import BATCH_BYTES, read_stream, run_to_end
+
+
+def _table(spark: SparkSession, work: str, columns: T.StructType) -> FoldingTable:
+    return FoldingTable(spark, f"{work}/table", columns)
 
 
 def _ingest(
-    cast_stream: DataFrame, work: str, log_schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """After each micro-batch, store the merged table and the quarantine of all rows so far."""
-    spark = cast_stream.sparkSession
+    cast_stream: DataFrame, work: str, rows: DataFrame, columns: T.StructType, parents: Sequence[Parent]
+) -> FoldingTable:
+    """Fold every micro-batch that has arrived into the table stored under `work`."""
+    table = _table(cast_stream.sparkSession, work, columns)
+    table.start(rows)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(batch, f"{work}/log", batch_id)
-        merged = merge(change_log(spark, work, log_schema))
-        write_epoch(records.current_rows(merged), f"{work}/table", batch_id)
-        rejected = merged.where(F.col("status") != "current").withColumnRenamed("status", "reason")
-        write_epoch(rejected, f"{work}/quarantine", batch_id)
+        mark = f"batch-{batch_id}"
+        if not table.versions.has(mark):
+            table.fold(batch, parents, mark)
 
     run_to_end(cast_stream, f"{work}/checkpoint", on_batch)
-
-
-def change_log(spark: SparkSession, work: str, schema: T.StructType) -> DataFrame:
-    """All feed rows landed so far, cast, without batch bookkeeping."""
-    log = f"{work}/log"
-    if not path_exists(spark, log):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(log)
+    return table
 
 
 def quarantine(spark: SparkSession, work: str, table: T.StructType) -> DataFrame:
-    """The rejected feed rows as of the last micro-batch, in the columns of `table` plus `reason`."""
-    schema = T.StructType([*table.fields, T.StructField("reason", T.StringType())])
-    folder = f"{work}/quarantine"
-    return latest_epoch(spark, folder, schema) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+    """The feed rows rejected so far, in the columns of `table` plus `seq` and `reason`."""
+    return _table(spark, work, table).quarantine()
 
 
-def _table(spark: SparkSession, work: str, base: DataFrame, schema: T.StructType) -> DataFrame:
-    folder = f"{work}/table"
-    return latest_epoch(spark, folder, schema) if path_exists(spark, folder) else base
+def fold_order_feed(
+    spark: SparkSession, source: str, shop_orders: DataFrame, customers: DataFrame, work: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """The order table after every feed row landed so far, with the seq each order was taken from.
+
+    An order that no accepted change carries keeps its row and has no seq.
+    """
+    stream = cast_order_feed(read_stream(spark, source, ORDER_FEED, batch_bytes))
+    return _ingest(stream, work, shop_orders, ORDERS, [Parent("customer_id", customers)]).current()
 
 
 def stream_order_feed_ingest(
     spark: SparkSession, source: str, shop_orders: DataFrame, customers: DataFrame, work: str
 ) -> DataFrame:
     """The order table after every feed row landed so far."""
-    _ingest(cast_order_feed(read_stream(spark, source, ORDER_FEED)), work, CAST_ORDER_FEED,
-            lambda log: records.merge_cast_orders(shop_orders, customers, log))
-    return _table(spark, work, shop_orders, ORDERS)
+    return fold_order_feed(spark, source, shop_orders, customers, work).drop("seq")
+
+
+def _line_parents(merged_orders: DataFrame, products: DataFrame) -> list[Parent]:
+    return [Parent("order_id", merged_orders), Parent("product_id", products)]
 
 
 def stream_line_feed_ingest(
@@ -105,12 +81,14 @@ def stream_line_feed_ingest(
 ) -> DataFrame:
     """The order line table after every line-feed row landed so far.
 
-    Lines are judged against `merged_orders`, the orders after their own feed,
-    so a line that arrived before its order is accepted once the order exists.
+    Lines are judged against `merged_orders`, the orders after their own feed.
+    A line that was rejected because its order had not arrived is judged again
+    once the order exists.
     """
-    _ingest(load_table(read_stream(spark, source, LINE_FEED)), work, CAST_LINE_FEED,
-            lambda log: records.merge_cast_lines(order_lines, products, merged_orders, log))
-    return _table(spark, work, order_lines, ORDER_LINES)
+    parents = _line_parents(merged_orders, products)
+    table = _ingest(load_table(read_stream(spark, source, LINE_FEED)), work, order_lines, ORDER_LINES, parents)
+    table.judge_waiting(parents)
+    return table.current().drop("seq")
 
 
 def stream_feed_order_totals(
@@ -125,42 +103,10 @@ def stream_feed_order_totals(
 ) -> DataFrame:
     """Stored total against the sum of lines for every order the order feed brought.
 
-    Both feeds are ingested; the totals are then computed over the merged
-    orders and merged lines, so lines that arrived before or long after their
-    order still count. Lines are merged once more at the end, as an order may
-    arrive without a later line.
+    Both feeds are ingested, orders first, so lines that arrived before or long
+    after their order still count.
     """
     orders = stream_order_feed_ingest(spark, order_source, shop_orders, customers, f"{work}/orders")
-    stream_line_feed_ingest(spark, line_source, order_lines, products, orders, f"{work}/lines")
-    line_log = change_log(spark, f"{work}/lines", CAST_LINE_FEED)
-    lines = records.current_rows(records.merge_cast_lines(order_lines, products, orders, line_log))
-    order_log = change_log(spark, f"{work}/orders", CAST_ORDER_FEED)
-    accepted, _ = records.classify_changes(order_log, [records.Parent("customer_id", customers)])
-    fed = orders.join(accepted.select("id"), "id", "left_semi")
+    lines = stream_line_feed_ingest(spark, line_source, order_lines, products, orders, f"{work}/lines")
+    fed = orders.join(_table(spark, f"{work}/orders", ORDERS).accepted_ids(), "id", "left_semi")
     return records.order_totals(fed, lines).drop("customer_id")
-
-
-def compact_orders(
-    spark: SparkSession, work: str, shop_orders: DataFrame, customers: DataFrame, target: str
-) -> DataFrame:
-    """Write the order table with every logged change folded in to `target` and return it.
-
-    The result is a table for readers. The change log and `shop_orders` stay
-    the source of later merges: only they can tell that a late change has a
-    lower seq than a folded one, or repeats its id and seq.
-    """
-    refuse_existing(spark, target)
-    log = change_log(spark, work, CAST_ORDER_FEED)
-    write_table(records.current_rows(records.merge_cast_orders(shop_orders, customers, log)), target)
-    return spark.read.schema(ORDERS).parquet(target)
-
-
-def compact_lines(
-    spark: SparkSession, work: str, order_lines: DataFrame, products: DataFrame,
-    merged_orders: DataFrame, target: str,
-) -> DataFrame:
-    """Write the line table with every logged change folded in to `target`; the log is kept, as for orders."""
-    refuse_existing(spark, target)
-    log = change_log(spark, work, CAST_LINE_FEED)
-    write_table(records.current_rows(records.merge_cast_lines(order_lines, products, merged_orders, log)), target)
-    return spark.read.schema(ORDER_LINES).parquet(target)

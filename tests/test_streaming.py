@@ -74,13 +74,3 @@ def test_late_order_report_does_not_depend_on_batches(spark, sf001):
                               lambda: aggregates.stream_late_order_report(spark, landing, work))
     assert rows_of(got) == rows_of(aggregates.late_order_counts(feed))
     assert sum(r.feed_rows for r in got.collect()) == feed.count()
-
-
-def test_compacted_orders_equal_the_merged_view(spark, sf001):
-    shop = read_shop(spark, sf001)
-    feed = read_table(spark, sf001, "order_feed")
-    landing, work = new_folder(spark, "landing"), new_folder(spark, "work")
-    feed.repartition(3).write.parquet(landing)
-    merged = ingest.stream_order_feed_ingest(spark, landing, shop.shop_orders, shop.customers, work)
-    compacted = ingest.compact_orders(spark, work, shop.shop_orders, shop.customers, new_folder(spark, "base"))
-    assert rows_of(compacted) == rows_of(merged)
