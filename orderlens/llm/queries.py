@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (lexicon_fingerprint, main_text, mixing, neardup, packing, perplexity, quality_model,
-                           secret_scan, toxicity, warc)
-from orderlens.llm.tables import read_table
+                           secret_scan, slack_packing, toxicity, warc)
+from orderlens.llm.tables import read_table, store
 from orderlens.session import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenizer_file() -> str:
-    """The tokenizer used for packing, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer used for packing, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +125,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "novel")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def windowed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document into windows of 1,024 tokens without padding; ids_crc32 stands for a piece's token ids."""
+    pieces = slack_packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    packed = slack_packing.pack(store(pieces, "token-pieces"))
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
