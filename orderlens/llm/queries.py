@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (lexicon_fingerprint, main_text, mixing, neardup, packing, perplexity, quality_model,
-                           secret_scan, slack_packing, toxicity, warc)
+from orderlens.llm import (lexicon_fingerprint, main_text, merkle, mixing, neardup, packing, perplexity,
+                           quality_model, secret_scan, slack_packing, toxicity, warc)
 from orderlens.llm.tables import read_table, store
 from orderlens.session import new_folder
 
@@ -133,3 +133,20 @@ def windowed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = slack_packing.pack(store(pieces, "token-pieces"))
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, with a tree per language.
+
+    To show that the proofs notice changes, every document whose id has a
+    checksum divisible by 7 is presented with one character more than counted.
+    """
+    docs = read_table(spark, folder, "documents")
+
+    def leaf(n_chars):
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", merkle.group_key(F.col("lang")).alias("tree"), leaf(F.col("n_chars")).alias("leaf"),
+                       F.when(tampered, leaf(F.col("n_chars") + 1)).alias("changed"))
+    return merkle.manifest(rows.withColumn("presented", F.coalesce("changed", "leaf")), "doc_id")
