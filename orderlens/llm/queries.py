@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (lexicon_fingerprint, main_text, merkle, mixing, neardup, packing, perplexity,
+from orderlens.llm import (collocations, lexicon_fingerprint, main_text, merkle, mixing, neardup, packing, perplexity,
                            quality_model, secret_scan, slack_packing, toxicity, warc)
 from orderlens.llm.tables import read_table, store
 from orderlens.session import new_folder
@@ -150,3 +150,8 @@ def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select("doc_id", merkle.group_key(F.col("lang")).alias("tree"), leaf(F.col("n_chars")).alias("leaf"),
                        F.when(tampered, leaf(F.col("n_chars") + 1)).alias("changed"))
     return merkle.manifest(rows.withColumn("presented", F.coalesce("changed", "leaf")), "doc_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to four words in every language of the documents."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
