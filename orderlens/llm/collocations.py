@@ -22,22 +22,24 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.tables import store
 from orderlens.llm.textscan import Slice, text_slices
-from orderlens.llm.transducer import (COLUMNS, Counts, Transducer, build, gram_hashes, label_hashes, places, relabelled,
-                                      union)
+from orderlens.llm.transducer import (Counts, Transducer, extract, gram_hashes, label_hashes, one_list, packed, places,
+                                      relabelled, union, unpacked)
 
 MIN_COUNT = 30
 MAX_WORDS = 4
 TOP = 2000
 # A phrase is dropped if a longer one holds this share of its occurrences.
 INSIDE_PERCENT = 80
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 # N-grams of all shards that one task unites. Shards report their order in steps of a 200th of that.
 RANGE_GRAMS = 1_000_000
 FILTER_BITS = 26
+LOTS = 64
 CHUNK_BITS = 16
 
 DEPTH = 1 + MAX_WORDS
-COUNT_ROW = (f"range_no int, {COLUMNS}, grams long, sample array<array<string>>, langs array<string>, totals array<long>")
+COUNT_ROW = ("range_no int, automaton binary, grams long, sample array<array<string>>, langs array<string>, "
+             "totals array<long>")
 
 
 class Words(NamedTuple):
@@ -104,12 +106,12 @@ def phrases_of(words: Words, langs: pa.Array, sizes: Sequence[int], frequent: np
             for k in range(size - part + 1):
                 whole &= hopeful[k:k + last]
         first = np.flatnonzero(whole)
-        rows = np.full((len(first), DEPTH), -1, np.int64)
+        rows = np.full((len(first), 1 + max(sizes)), -1, np.int32)
         rows[:, 0] = lang[first]
         for k in range(size):
             rows[:, k + 1] = words.label[first + k]
         grams.append(rows)
-    rows = np.concatenate(grams) if grams else np.zeros((0, DEPTH), np.int64)
+    rows = np.concatenate(grams) if grams else np.zeros((0, 1 + max(sizes)), np.int32)
     return relabelled(labels, rows, np.ones(len(rows), np.int64))
 
 
@@ -128,31 +130,19 @@ def as_lists(counts: Counts) -> pa.ListArray:
 def count_row(counts: Counts, range_grams: int, range_no: int = 0,
               totals: tuple[pa.Array, np.ndarray] | None = None) -> pa.RecordBatch:
     """Counts as one row: their automaton, and n-grams at even steps to tell how they are spread."""
-    columns = build(counts)
     step = slice(range_grams // 400, None, max(range_grams // 200, 1))
     sample = as_lists(Counts(counts.labels, counts.grams[step], counts.weights[step]))
     langs, sums = totals or (pa.array([], pa.string()), np.zeros(0, np.int64))
-    values = [pa.array([range_no], pa.int32())]
-    for value in [*columns.values()]:
-        values.append(one_list(value))
     return pa.RecordBatch.from_arrays(
-        [*values, pa.array([len(counts.grams)], pa.int64()), one_list(sample), one_list(langs), one_list(sums)],
-        names=["range_no", *columns, "grams", "sample", "langs", "totals"])
+        [pa.array([range_no], pa.int32()), pa.array([packed(counts)], pa.binary()), pa.array([len(counts.grams)], pa.int64()),
+         one_list(sample), one_list(langs), one_list(sums)],
+        names=["range_no", "automaton", "grams", "sample", "langs", "totals"])
 
 
-def one_list(values) -> pa.ListArray:
-    """An array with a single element: the list of the given values."""
-    values = values if isinstance(values, pa.Array) else pa.array(values)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-def read_counts(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[Transducer, int]]:
-    """The automaton of each row, with the row's number."""
-    names = ["labels", "state", "label", "weight", "target"]
-    columns = [batch.column(batch.schema.get_field_index(name)) for name in names]
-    for row in range(batch.num_rows):
-        labels, *arrays = (column[row].values for column in columns)
-        yield Transducer(labels.cast(pa.string()), *(array.to_numpy(zero_copy_only=False) for array in arrays)), row
+def read_counts(rows: pa.RecordBatch | pa.Table) -> Iterator[Transducer]:
+    """The automaton of each row."""
+    for value in rows["automaton"]:
+        yield unpacked(value.as_buffer())
 
 
 def shard_counts(docs: DataFrame, sizes: Sequence[int], frequent: np.ndarray | None = None,
@@ -182,31 +172,30 @@ def prefix_bounds(shards: DataFrame, range_grams: int) -> list[list[str]]:
     return [list(row.key) for row in firsts.collect()][1:]
 
 
-def united_counts(shards: DataFrame, min_count: int, range_grams: int = RANGE_GRAMS) -> tuple[DataFrame, list[list[str]]]:
+def united_counts(shards: DataFrame, min_count: int, range_grams: int = RANGE_GRAMS,
+                  depth: int = DEPTH) -> tuple[DataFrame, list[list[str]]]:
     """Cut the stored automata of all shards at common bounds and unite each range, keeping frequent n-grams.
 
     Returns a stored row per range, numbered in order, and the bounds between
-    them. `totals` sums up all weights of each language, infrequent ones too.
+    them. `depth` is the most labels of an n-gram. `totals` sums up all weights of each language, infrequent ones too.
     """
     bounds = prefix_bounds(shards, range_grams)
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            for automaton, _ in read_counts(batch):
-                counts = automaton.counts(DEPTH)
+            for automaton in read_counts(batch):
+                counts = automaton.counts(depth)
                 at = [0, *places(counts, bounds), len(counts.grams)]
                 for number, (low, high) in enumerate(zip(at, at[1:])):
                     if high > low:
-                        part = relabelled(counts.labels, counts.grams[low:high], counts.weights[low:high])
-                        yield count_row(part, range_grams, number)
+                        yield count_row(extract(counts, slice(low, high)), range_grams, number)
 
     def unite(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        counts = union((automaton.counts(DEPTH) for automaton, _ in read_counts(rows)), DEPTH)
+        counts = union((automaton.counts(depth) for automaton in read_counts(rows)), depth)
         first = np.flatnonzero(np.r_[True, counts.grams[1:, 0] != counts.grams[:-1, 0]])
         totals = counts.labels.take(pa.array(counts.grams[first, 0])), np.add.reduceat(counts.weights, first)
-        kept = counts.weights >= min_count
-        frequent = relabelled(counts.labels, counts.grams[kept], counts.weights[kept])
+        frequent = extract(counts, counts.weights >= min_count)
         return pa.Table.from_batches([count_row(frequent, range_grams, rows["range_no"][0].as_py(), totals)])
 
     parts = shards.mapInArrow(cut, COUNT_ROW) if bounds else shards
@@ -220,7 +209,7 @@ def frequent_table(counts: DataFrame) -> np.ndarray:
     def mark(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << FILTER_BITS, bool)
         for batch in stream:
-            for automaton, _ in read_counts(batch):
+            for automaton in read_counts(batch):
                 found = automaton.counts(DEPTH)
                 hashes = label_hashes(found.labels)
                 depth = int((found.grams >= 0).sum(axis=1).max(initial=0))
@@ -247,7 +236,7 @@ def listed_phrases(counts: DataFrame) -> DataFrame:
 
     def listed(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            for automaton, _ in read_counts(batch):
+            for automaton in read_counts(batch):
                 found = automaton.counts(DEPTH)
                 yield pa.RecordBatch.from_arrays([as_lists(found), pa.array(found.weights)], names=["key", "a"])
 
@@ -270,18 +259,15 @@ def part_counts(parts: DataFrame, counts: DataFrame, bounds: list[list[str]]) ->
         row = np.repeat(np.arange(len(keys)), sizes)
         grams[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = np.arange(len(row))
         queries = relabelled(keys.flatten().cast(pa.string()), grams, np.ones(len(keys), np.int64))
-        found = sum((automaton.compose(queries) for automaton, _ in read_counts(automata)), np.zeros(len(queries.grams), np.int64))
+        found = sum((automaton.compose(queries) for automaton in read_counts(automata)), np.zeros(len(queries.grams), np.int64))
         return pa.table({"key": as_lists(queries), "f": found})
 
     asked = parts.select(range_no.alias("range_no"), key.alias("key"))
-    answers = asked.groupBy("range_no").cogroup(counts.select("range_no", *COLUMN_NAMES).groupBy("range_no")).applyInArrow(
+    answers = asked.groupBy("range_no").cogroup(counts.select("range_no", "automaton").groupBy("range_no")).applyInArrow(
         compose, "key array<string>, f long")
     return answers.select(F.element_at("key", 1).alias("lang"), F.slice("key", 2, MAX_WORDS).alias("words"), "f")
 
 
-COLUMN_NAMES = [column.split(" ")[0] for column in COLUMNS.split(", ")]
-
-
 def score_phrases(phrases: DataFrame, lookup) -> DataFrame:
     """Score each phrase by its weakest cut: 2,000,000 a / (l + r), rounded down; the earliest cut wins ties.
 
@@ -324,7 +310,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP,
     passes, frequent = [], None
     for sizes in ([1], [2], [3, 4]):
         counts, _ = united_counts(
-            store(shard_counts(texts, sizes, frequent, range_grams), "shard-counts"), min_count, range_grams)
+            store(shard_counts(texts, sizes, frequent, range_grams), "shard-counts"), min_count, range_grams, 1 + max(sizes))
         passes.append(counts)
         if max(sizes) < MAX_WORDS:
             frequent = frequent_table(counts)
@@ -337,7 +323,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP,
     scored = score_phrases(phrases, lambda parts: part_counts(parts, counts, bounds))
     standing = scored.join(inner_phrases(phrases), ["lang", "words"], "left").where(
         F.col("outer").isNull() | (100 * F.col("outer") < INSIDE_PERCENT * F.col("a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = standing.withColumn("phrase", F.concat_ws(" ", "words")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= top).join(words, "lang").select(
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    ranked = standing.withColumns({"phrase": F.concat_ws(" ", "words"), "lot": F.xxhash64("words") % LOTS})
+    # A language's phrases are ranked in lots first, so that no task sorts all of them.
+    for lot in (["lang", "lot"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*lot).orderBy(*order))).where(F.col("rank") <= top)
+    return ranked.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -19,8 +19,6 @@ import pyarrow.compute as pc
 
 from orderlens.llm.textscan import Hasher, mix
 
-# Columns of a transducer as a row of a table.
-COLUMNS = "labels array<string>, state array<int>, label array<int>, weight array<long>, target array<int>"
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -82,8 +80,28 @@ def relabelled(labels: pa.StringArray, grams: np.ndarray, weights: np.ndarray) -
     return summed(kept, position[grams], weights)
 
 
+def extract(counts: Counts, chosen: slice | np.ndarray) -> Counts:
+    """Some of the n-grams, in their order, with only the labels that they use."""
+    grams = counts.grams[chosen]
+    used = np.zeros(len(counts.labels) + 1, bool)
+    used[grams] = True
+    used[-1] = False
+    position = np.cumsum(used, dtype=np.int32) - 1
+    position[-1] = -1
+    return Counts(counts.labels.take(pa.array(np.flatnonzero(used))), position[grams], counts.weights[chosen])
+
+
+def same_values(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal pairs of hashes: the first position of each different pair, and every pair's number."""
+    _, first, number = np.unique(one, return_index=True, return_inverse=True)
+    if (other != other[first][number]).any():
+        pairs = np.rec.fromarrays([one, other])
+        _, first, number = np.unique(pairs, return_index=True, return_inverse=True)
+    return first, number
+
+
 def build(counts: Counts) -> dict[str, pa.Array | np.ndarray]:
-    """The minimal transducer of sorted n-grams, as the columns of a row."""
+    """The minimal transducer of sorted n-grams: its labels, and its arcs by state and label."""
     grams, depth = counts.grams, counts.grams.shape[1]
     new = np.zeros((depth + 1, len(grams)), bool)
     new[:, :1] = True
@@ -100,12 +118,12 @@ def build(counts: Counts) -> dict[str, pa.Array | np.ndarray]:
         owner = np.cumsum(new[level - 1])[first]
         opens = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(first) else first
         one = mix(label.astype(np.uint64) * _STEP + target.astype(np.uint64)) + weight.astype(np.uint64)
-        seen = np.zeros(len(opens), [("a", np.uint64), ("b", np.uint64)])
-        if len(opens):
-            seen["a"], seen["b"] = np.add.reduceat(mix(one), opens), np.add.reduceat(mix(one * _STEP), opens)
-        _, kind, same = np.unique(seen, return_index=True, return_inverse=True)
+        two = (np.add.reduceat(mix(one), opens), np.add.reduceat(mix(one * _STEP), opens)) if len(opens) else (one, one)
+        kind, same = same_values(*two)
         sizes = np.diff(np.r_[opens, len(first)])
-        taken = np.repeat(np.isin(np.arange(len(opens)), kind), sizes)
+        distinct = np.zeros(len(opens), bool)
+        distinct[kind] = True
+        taken = np.repeat(distinct, sizes)
         numbers = np.repeat(states + same, sizes)
         arcs.append(np.stack([numbers, label, weight, target])[:, taken])
         # Rows that go on below this level carry the state of their group upwards; others end in state 0.
@@ -114,11 +132,34 @@ def build(counts: Counts) -> dict[str, pa.Array | np.ndarray]:
         below = group[np.cumsum(new[level - 1])]
         states += len(kind)
     state, label, weight, target = np.concatenate(arcs, axis=1) if arcs else np.zeros((4, 0), np.int64)
-    order = np.lexsort((label, state))
+    order = np.argsort((state << 32) | label, kind="stable")
     return {"labels": counts.labels, "state": state[order].astype(np.int32), "label": label[order].astype(np.int32),
             "weight": weight[order], "target": target[order].astype(np.int32)}
 
 
+def one_list(values) -> pa.ListArray:
+    """An array with a single element: the list of the given values."""
+    values = values if isinstance(values, pa.Array) else pa.array(values)
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def packed(counts: Counts) -> bytes:
+    """The transducer of sorted n-grams as compressed bytes."""
+    columns = build(counts)
+    batch = pa.RecordBatch.from_arrays([one_list(column) for column in columns.values()], names=list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: pa.Buffer) -> Transducer:
+    """The transducer that `packed` wrote."""
+    batch = pa.ipc.open_stream(data).read_next_batch()
+    labels, *arcs = (column[0].values for column in batch.columns)
+    return Transducer(labels, *(column.to_numpy(zero_copy_only=False) for column in arcs))
+
+
 class Transducer:
     """A transducer read from the columns that `build` gives. Its root is the state with the highest number."""
 
@@ -142,6 +183,10 @@ class Transducer:
             weights.append(self.weight[arc][counted])
             states = self.target[arc]
             grams, states = grams[states > 0], states[states > 0]
+        levels = [level for level, part in enumerate(found) if len(part)]
+        if len(levels) == 1:
+            # N-grams of one length are met in their order.
+            return Counts(self.labels, found[levels[0]], weights[levels[0]])
         return summed(self.labels, np.concatenate(found), np.concatenate(weights))
 
     def compose(self, queries: Counts) -> np.ndarray:
