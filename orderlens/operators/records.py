@@ -104,6 +104,48 @@ def current_rows(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("status") == "current").drop("status")
 
 
+def put_in_place(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """The current rows with `winners` in place of those with the same id."""
+    return current.join(winners.select("id"), "id", "left_anti").unionByName(winners)
+
+
+@dataclass(frozen=True)
+class Winners:
+    """The rows that the accepted changes of a batch put into three tables, one per id."""
+
+    products: DataFrame
+    shop_orders: DataFrame
+    order_lines: DataFrame
+
+
+def _stored_winners(accepted: DataFrame, schema) -> DataFrame:
+    return materialize(latest_per_key(accepted, schema.fieldNames()))
+
+
+def product_winners(shop, product_changes: DataFrame) -> DataFrame:
+    """The products that a change batch puts in place, one row per id, stored."""
+    parents = [Parent("category_id", shop.categories), Parent("seller_id", shop.sellers)]
+    return _stored_winners(classify_changes(product_changes, parents)[0], PRODUCTS)
+
+
+def order_winners(shop, order_feed: DataFrame) -> DataFrame:
+    """The orders that a raw feed puts in place, one row per id, stored."""
+    return _stored_winners(classify_changes(cast_order_feed(order_feed), [Parent("customer_id", shop.customers)])[0], ORDERS)
+
+
+def batch_winners(shop, product_changes: DataFrame, order_feed: DataFrame, line_feed: DataFrame) -> Winners:
+    """Judge the product, order and line batches as the three merges do, and store what each puts in place.
+
+    Lines are judged against the orders after their own feed and the products
+    as they are before the product batch.
+    """
+    products, orders = product_winners(shop, product_changes), order_winners(shop, order_feed)
+    order_ids = shop.shop_orders.select("id").unionByName(orders.select("id"))
+    parents = [Parent("order_id", order_ids), Parent("product_id", shop.products)]
+    lines = _stored_winners(classify_changes(load_table(line_feed), parents)[0], ORDER_LINES)
+    return Winners(products, orders, lines)
+
+
 def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Add or replace customers from whole rows with a seq."""
     return keyed_merge(customers, changes, CUSTOMERS.fieldNames())
@@ -390,6 +432,7 @@ def _build_merge_sql():
             "COUNT(*) FILTER (WHERE w.id IN (SELECT id FROM order_lines)) AS updated FROM l_w w GROUP BY 1)\n"
             "SELECT range_no, row_count, COALESCE(inserted, 0) AS inserted, COALESCE(updated, 0) AS updated "
             "FROM r LEFT JOIN f USING (range_no)"),
+        "all_merges": f"WITH {l_ctes},\n{p_ctes}",
         "current_lines": f"WITH {l_ctes}\nSELECT * FROM l_cur",
         "current_products": f"WITH {p_ctes}\nSELECT * FROM p_cur",
         "feed_reject_summary": reject_summary,
@@ -407,5 +450,8 @@ FOLDED_ORDERS_SQL = _MERGE_SQL["folded_orders"]
 LINES_PER_RANGE_SQL = _MERGE_SQL["lines_per_range"]
 MERGED_ORDER_LINES_SQL = _MERGE_SQL["current_lines"]
 MERGED_PRODUCTS_SQL = _MERGE_SQL["current_products"]
+# Opens a query over the merged tables: o_cur, l_cur and p_cur hold the current orders, lines and products,
+# and o_w, l_w and p_w the changes that won.
+MERGED_TABLES_CTES = _MERGE_SQL["all_merges"]
 FEED_REJECT_SUMMARY_SQL = _MERGE_SQL["feed_reject_summary"]
 FED_ORDER_TOTALS_SQL = _MERGE_SQL["fed_order_totals"]

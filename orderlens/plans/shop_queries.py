@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import forecast, integrity, joins, records, reports
-from orderlens.plans import upkeep_jobs
+from orderlens.plans import change_jobs, upkeep_jobs
 from orderlens.schema import read_shop, read_table
 from orderlens.session import new_folder
+from orderlens.sources.grid import store_grid
 from orderlens.sources.loading import load_table as cast_line_feed
 
 
@@ -447,6 +448,37 @@ def merge_lines_by_range(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep_jobs.merge_lines_by_range(spark, folder, new_folder(spark, "lines_by_range"))
 
 
+def update_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly category sales before and after the three batches, by adding only what these change."""
+    return change_jobs.update_category_totals(spark, folder, new_folder(spark, "category_totals"))
+
+
+def compare_shop_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that differ between the shop as it is and after its batches and the merging of customers."""
+    return change_jobs.compare_shop_versions(spark, folder, new_folder(spark, "versions"))
+
+
+def price_when_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line after the feeds, beside the catalogue price of its product at order time."""
+    return change_jobs.price_when_ordered(spark, folder)
+
+
+def allocate_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock shared out among the lines that the feed adds, first come first served."""
+    return change_jobs.allocate_stock(spark, folder)
+
+
+def cluster_orders_for_all_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders stored in 64 files that reads by id, customer or time can skip."""
+    (orders,) = _t(spark, folder, "shop_orders")
+    return store_grid(spark, orders, new_folder(spark, "orders_grid"), ["id", "ordered_at", "customer_id"])
+
+
+def export_database_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid rows of the shop as text lines for a relational database."""
+    return upkeep_jobs.export_database_load(spark, folder, new_folder(spark, "export"))
+
+
 def product_demand_forecast(
     spark: SparkSession, folder: str, forecast_month: dt.date = dt.date(2024, 12, 1)
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from orderlens.operators import customers as people
 from orderlens.operators import records, validity
 from orderlens.schema import CUSTOMERS, ORDER_LINES, ORDERS, TABLES, read_shop, read_table, table_path
 from orderlens.session import materialize
+from orderlens.sources.export import DATABASE_NAMES, load_lines
 from orderlens.sources.loading import load_table
 from orderlens.sources.ranges import RANGE_WIDTH, RangeTable, range_number, touched_ranges
 from orderlens.sources.storage import refuse_existing, with_declared_types, write_table
@@ -41,6 +42,23 @@ def build_valid_shop(spark: SparkSession, source: str, target: str) -> DataFrame
     return reduce(DataFrame.unionByName, findings)
 
 
+def export_database_load(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Write the shop's valid rows as text files for a relational database, one folder per table.
+
+    Rows that break a key are left out, so a load in the order customers,
+    categories, sellers, products, orders, lines breaks none. Returns the
+    database's table name, the id and the line of every exported row.
+    """
+    valid = f"{target.rstrip('/')}/valid_shop"
+    build_valid_shop(spark, source, valid)
+    exported = []
+    for name, database_name in DATABASE_NAMES.items():
+        lines = load_lines(read_table(spark, valid, name))
+        lines.select("line").write.mode("errorifexists").text(f"{target.rstrip('/')}/{database_name}")
+        exported.append(lines.select(F.lit(database_name).alias("table_name"), "id", "line"))
+    return reduce(DataFrame.unionByName, exported)
+
+
 def merge_duplicate_customers(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge customers with the same email, move their orders, and store both tables.
 
