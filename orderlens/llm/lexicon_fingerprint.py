@@ -34,7 +34,8 @@ def terms_of(text: Column) -> Column:
 def lexicon(texts: DataFrame) -> DataFrame:
     """Hashes of the terms inside the band of document frequencies, counted over all different texts.
 
-    Copies count once, so a text that is repeated very often does not make its terms common.
+    Copies count once, so a text that is repeated very often does not make its terms common. Null texts have no
+    terms, and an empty table has an empty lexicon.
     """
     keyed = texts.select("text", F.unhex(F.md5("text")).alias("key"))
     copies = store(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
@@ -52,14 +53,14 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """Add the text of the next document by descending id; the last one gets that of the first.
 
     `docs` has id and text. Rows that share an id are ordered by their text;
-    null ids come last. Adds next_text and the pair (run, place), which tells
-    rows apart. Only one short row per run of ids is ordered as a whole.
+    null ids come last. Adds next_text, the pair (run, place), which tells rows
+    apart, and next_run and next_place, that pair of the next document. Only one short row per run of ids is ordered as a whole.
     """
     run = F.floor(F.col("id") / RUN_OF_IDS)
     order = Window.partitionBy("run").orderBy(F.desc_nulls_last("id"), F.md5("text"))
     placed = docs.withColumn("run", run).withColumns(
         {"place": F.row_number().over(order), "next_text": F.lead("text").over(order)})
-    firsts = placed.where("place = 1").select(F.col("run").alias("next_run"), F.col("text").alias("first_text"))
+    firsts = placed.where("place = 1").select(F.col("run").alias("first_run"), F.col("text").alias("next_text"))
     across = Window.orderBy(F.desc_nulls_last("run"))
     runs = docs.select(run.alias("run")).distinct()
     runs = runs.select("run", F.lead(F.struct("run")).over(across).alias("following"),
@@ -67,17 +68,18 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     runs = runs.select(F.col("run").alias("own_run"), F.coalesce("following", "top")["run"].alias("next_run"))
     lasts = placed.where("next_text is null").drop("next_text")
     lasts = lasts.join(runs, F.col("run").eqNullSafe(F.col("own_run"))).drop("own_run")
-    lasts = lasts.join(firsts.withColumnRenamed("next_run", "first_run"),
-                       F.col("next_run").eqNullSafe(F.col("first_run")))
-    lasts = lasts.withColumn("next_text", F.col("first_text")).select(*placed.columns)
-    return placed.where("next_text is not null").unionByName(lasts)
+    lasts = lasts.join(firsts, F.col("next_run").eqNullSafe(F.col("first_run"))).withColumn("next_place", F.lit(1))
+    within = placed.where("next_text is not null").withColumns({"next_run": F.col("run"), "next_place": F.col("place") + 1})
+    return within.unionByName(lasts.select(*within.columns))
 
 
 def fingerprint_texts(rows: DataFrame, keys: list[str], texts: list[str], terms: DataFrame) -> DataFrame:
-    """For each text column a structure of its level, its hashes at that level and the next, and one hash of all its terms.
+    """For each text column a structure of its level, its hashes at that level and the next, and two hashes of all its terms.
 
-    Terms outside the lexicon are left out, except in a text that has no others.
-    `whole` covers every term that counts. At level n the terms are also cut into
+    `whole` covers the terms in the lexicon, or all terms of a text that has
+    none there, and `rest` the others. They tell texts apart; likeness is
+    estimated from the terms that `whole` covers. A null text counts as one
+    without terms, and an empty table stays empty. At level n the terms are also cut into
     SUBSETS * 2^n random parts, of which the first SUBSETS are hashed to estimate
     likeness, so long texts too have few terms in each. A text's level follows
     from its number of terms. The exclusive or of the term hashes stands for
@@ -116,7 +118,9 @@ def fingerprint_texts(rows: DataFrame, keys: list[str], texts: list[str], terms:
         return F.struct(F.col(f"level_{n}").alias("level"),
                         F.transform(both, lambda h: F.shiftrightunsigned(h, 32)).alias("hashes"),
                         F.transform(both, lambda h: h.bitwiseAND(F.lit(HALF))).alias("finer"),
-                        chosen(f"whole_{2 * n + 1}", f"whole_{2 * n}").alias("whole"))
+                        chosen(f"whole_{2 * n + 1}", f"whole_{2 * n}").alias("whole"),
+                        F.when(F.col(f"whole_{2 * n + 1}").isNotNull(), F.coalesce(f"whole_{2 * n}", F.lit(0))).otherwise(
+                            F.lit(0)).alias("rest"))
 
     return found.select(*keys, *[fingerprint(n).alias(f"{name}_print") for n, name in enumerate(texts)])
 
@@ -127,7 +131,7 @@ def as_text(fingerprint: Column) -> Column:
         return F.concat_ws(".", F.transform(hashes, F.hex))
 
     return F.concat_ws("-", fingerprint["level"].cast("string"), joined(fingerprint["hashes"]), joined(fingerprint["finer"]),
-                       F.hex(fingerprint["whole"]))
+                       F.hex(fingerprint["whole"]), F.hex(fingerprint["rest"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -145,7 +149,7 @@ def likeness(a: Column, b: Column) -> Column:
     def pairs(x: Column, y: Column) -> Column:
         return F.zip_with(x, y, lambda p, q: F.struct(p.alias("x"), q.alias("y")))
 
-    return (F.when(a["whole"] == b["whole"], 1.0)
+    return (F.when((a["whole"] == b["whole"]) & (a["rest"] == b["rest"]), 1.0)
             .when(a["level"] == b["level"], share(F.concat(pairs(a["hashes"], b["hashes"]), pairs(a["finer"], b["finer"]))))
             .when(a["level"] == b["level"] + 1, share(pairs(a["hashes"], b["finer"])))
             .when(a["level"] + 1 == b["level"], share(pairs(a["finer"], b["hashes"])))

@@ -70,15 +70,20 @@ def lexicon_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("next_text"), F.lit(1), third))
     rows = lexicon_fingerprint.with_next_text(docs).withColumn("edited", edited).withColumns(
         {"n_chars": size.cast("long"), "edited_sha256": F.sha2(F.encode("edited", "UTF-8"), 256)})
-    kept = ["run", "place", "id", "n_chars", "edited_sha256"]
-    prints = lexicon_fingerprint.fingerprint_texts(rows, kept, ["text", "edited", "next_text"], terms)
-    own, changed, following = F.col("text_print"), F.col("edited_print"), F.col("next_text_print")
+    kept = ["run", "place", "next_run", "next_place", "id", "n_chars", "edited_sha256"]
+    prints = store(lexicon_fingerprint.fingerprint_texts(rows, kept, ["text", "edited"], terms), "fingerprints")
+    # The next document's own fingerprint is finished already.
+    following = prints.select(F.col("run").alias("following_run"), F.col("place").alias("following_place"),
+                              F.col("text_print").alias("next_print"))
+    prints = prints.join(following, F.col("next_run").eqNullSafe(F.col("following_run"))
+                         & (F.col("next_place") == F.col("following_place")))
+    own, changed = F.col("text_print"), F.col("edited_print")
     return prints.select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
         lexicon_fingerprint.as_text(own).alias("fingerprint"),
         lexicon_fingerprint.as_text(changed).alias("edited_fingerprint"),
         lexicon_fingerprint.likeness(own, changed).alias("near_edited"),
-        lexicon_fingerprint.likeness(own, following).alias("near_next"))
+        lexicon_fingerprint.likeness(own, F.col("next_print")).alias("near_next"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
