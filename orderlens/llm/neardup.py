@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.graph import connected_components
@@ -31,6 +31,10 @@ FEW_TEXTS = 4
 MORE_TEXTS = 16
 # Texts of the largest component that the others of a larger bucket are compared with.
 CENTRES = 16
+# Shingle sets in each of the two parts that one task compares.
+CELL_SETS = 1000
+# Rows of about 100 bytes that are sent to all tasks instead of shuffling texts.
+BROADCAST_ROWS = 300_000
 # Texts on either side of one cell when the texts that hold a shingle are paired.
 CELL_TEXTS = 256
 
@@ -181,7 +185,7 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, rows)]
                     + [pa.array([part[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-                       for part in (hashed, np.minimum(count, 65535).astype(np.uint16))],
+                       for part in (hashed, count.astype(np.uint32))],
                     names=["node", "shingles", "counts"])
 
     return texts.select("node", "text").mapInArrow(sets, "node binary, shingles binary, counts binary")
@@ -197,25 +201,43 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, a_weight: np.ndarray, b_weigh
     return float(shared / (a_weight.sum() + b_weight.sum() - shared))
 
 
+def _matching(large: DataFrame, small: DataFrame, same: Column) -> DataFrame:
+    """Join a table of texts with a stored table of short rows.
+
+    Up to BROADCAST_ROWS short rows are sent to every task, so the texts stay
+    where they are; more are joined by shuffling both tables.
+    """
+    return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, same)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, frequent: FrequentShingles, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold."""
+    """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold.
 
-    def check(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
-            kept = []
-            columns = [batch.column(k) for k in range(2, 6)]
-            for k in range(batch.num_rows):
-                own, own_count, other, other_count = (column[k].as_buffer() for column in columns)
-                own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
-                kept.append(weighted_jaccard(
-                    own, other, _weights(own, np.frombuffer(own_count, np.uint16), frequent),
-                    _weights(other, np.frombuffer(other_count, np.uint16), frequent)) >= similarity)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(kept))
+    Texts are dealt to parts by their digest, and pairs to the cells of a grid
+    of parts. A shingle set is sent once to each cell that needs it, not once
+    for each of its pairs, and a cell never holds more than two parts.
+    """
+    parts = max(-(-sets.count() // CELL_SETS), 1)
+
+    def part(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(parts))
+
+    pairs = store(pairs.withColumns({"row": part("a"), "column": part("b")}), "candidate-pairs")
+    wanted = pairs.select("row", "column", F.explode(F.array("a", "b")).alias("wanted")).distinct()
+    needed = _matching(sets, store(wanted, "wanted-sets"), F.col("node") == F.col("wanted")).drop("wanted")
+
+    def check(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        place = {node: n for n, node in enumerate(sets["node"].to_pylist())}
+        shingles = [np.frombuffer(value.as_buffer(), np.uint64) for value in sets["shingles"]]
+        weights = [_weights(hashed, np.frombuffer(value.as_buffer(), np.uint32), frequent)
+                   for hashed, value in zip(shingles, sets["counts"])]
+        both = pairs.select(["a", "b"])
+        kept = [weighted_jaccard(shingles[x], shingles[y], weights[x], weights[y]) >= similarity
+                for x, y in zip(*([place[node] for node in column.to_pylist()] for column in both.columns))]
+        return both.filter(pa.array(kept, pa.bool_()))
 
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("s1"), F.col("counts").alias("c1"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("s2"), F.col("counts").alias("c2"))
-    both = pairs.join(one, "a").join(two, "b").select("a", "b", "s1", "c1", "s2", "c2")
-    return both.mapInArrow(check, "a binary, b binary")
+    cell = ["row", "column"]
+    return pairs.groupBy(*cell).cogroup(needed.groupBy(*cell)).applyInArrow(check, "a binary, b binary")
 
 
 def _candidates(active: DataFrame, few: int, turn: int) -> DataFrame:
@@ -254,7 +276,7 @@ def _weighted_shingles(texts: DataFrame, frequent: FrequentShingles) -> DataFram
         for batch in stream:
             for k in range(batch.num_rows):
                 hashed = np.frombuffer(batch.column(2)[k].as_buffer(), np.uint64)
-                weight = _weights(hashed, np.frombuffer(batch.column(3)[k].as_buffer(), np.uint16), frequent)
+                weight = _weights(hashed, np.frombuffer(batch.column(3)[k].as_buffer(), np.uint32), frequent)
                 own = pa.array(np.full(len(hashed), k))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(own), batch.column(1).take(own), pa.array(hashed.view(np.int64)),
@@ -353,8 +375,13 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
     shared = store(bands.join(shared, "band"), "shared-bands")
     ties = store(shared.groupBy("node").agg(F.sum("texts").alias("ties")), "shared-texts")
     members = store(shared.join(ties, "node"), "bucket-members")
-    involved = rows.join(ties, "node", "left_semi").select("node", "text")
-    sets = store(_shingle_sets(involved).dropDuplicates(["node"]), "shingle-sets")
+    # One row of each text that shares a band; only rows that repeat an id and a text are still there twice.
+    picked = rows.groupBy("node").agg(F.min("id").alias("picked_id")).join(ties, "node", "left_semi")
+    picked = store(picked.withColumnRenamed("node", "picked"), "picked-texts")
+    involved = _matching(rows, picked, (F.col("node") == F.col("picked")) & F.col("id").eqNullSafe(F.col("picked_id")))
+    sets = store(_shingle_sets(involved.select("node", "text")), "shingle-sets")
+    if sets.count() > picked.count():
+        sets = store(sets.dropDuplicates(["node"]), "shingle-sets")
     components = _linked(members, sets, frequent, similarity)
     keys = rows.select("id", "node")
     if components is not None:
