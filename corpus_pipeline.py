@@ -34,7 +34,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that no source, language or topic dominates."""
-    return mixing.mix_sources(docs).where("kept").select(*docs.columns)
+    # Documents travel as one column, so mixing cannot touch columns named like its own.
+    mixed = mixing.mix_sources(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("_document")))
+    return mixed.where("kept").select("_document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,6 @@ and its rank among the pieces of that length.
 from __future__ import annotations
 
 import bisect
-import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,68 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import store
+from orderlens.llm.token_ids import encoder
 
 CAPACITY = 2048
 DOCUMENT_END = 0
-CACHED_WORDS = 600_000
-CACHED_WORD_CHARS = 48
-# Letters that Python lower-cases by their neighbours or into two characters.
-_CASE_IN_CONTEXT = re.compile("[\u03a3\u0130]")
-_MARKS_IN_A_ROW = re.compile(r"(?:[^\w\s]|_)[.,] ")
-
-_tokenizers: dict[int, "WordTokenizer"] = {}
-
-
-class WordTokenizer:
-    """Token ids of whole texts, remembering the ids of words seen before.
-
-    The vocabulary lower-cases text and never joins characters across white
-    space, nor a letter and the mark after it, so a text's ids are those of its
-    words in order. The memory is cleared when it is full.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        split = [words_of(text) for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        missing = list({word for words in split for word in words if word not in known})
-        plain = [word for word in missing if word.isalpha()]
-        for first in range(0, len(plain), 1000):
-            some = plain[first:first + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(cuts) == len(some):
-                data, at = ids.tobytes(), (4 * np.r_[0, cuts]).tolist()
-                known.update(zip(some, [data[a:b] for a, b in zip(at, at[1:])]))
-        rest = [word for word in missing if word not in known]
-        for word, code in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
-        result = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
-        for word in missing:
-            if len(word) > CACHED_WORD_CHARS:
-                del known[word]
-        return result
-
-
-def words_of(text: str) -> list[str]:
-    """Cut a text at blanks, and before a comma or full stop that follows a letter and ends a word."""
-    if not _CASE_IN_CONTEXT.search(text):
-        text = text.lower()
-    text = text.replace("\n", " ")
-    if not _MARKS_IN_A_ROW.search(text):
-        text = text.replace(", ", " , ").replace(". ", " . ")
-    return text.split(" ")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
@@ -99,37 +39,29 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     the pieces of each length within the task that made them.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+        shipped = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shipped.value)
-        if key not in _tokenizers:
-            _tokenizers[key] = WordTokenizer(shipped.value)
-        tokenizer, part = _tokenizers[key], TaskContext.get().partitionId()
-        seen = np.zeros(capacity + 1, np.int64)
-        end = np.array([DOCUMENT_END], "<u4")
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in stream:
-            for first in range(0, batch.num_rows, 256):
-                some = batch.slice(first, 256)
-                source, piece, start, length, place, tokens = [], [], [], [], [], []
-                for row, ids in enumerate(tokenizer.ids(some.column(1).to_pylist())):
-                    ids = np.concatenate([ids, end])
-                    for number, at in enumerate(range(0, len(ids), capacity)):
-                        own = ids[at:at + capacity]
-                        source.append(row)
-                        piece.append(number)
-                        start.append(at)
-                        length.append(len(own))
-                        place.append(int(seen[len(own)]))
-                        seen[len(own)] += 1
-                        tokens.append(own.tobytes())
+            for first, ids, begins in encoder(shipped.value).encode(batch.column(1), DOCUMENT_END):
+                totals = np.diff(begins)
+                pieces = -(-totals // capacity)
+                row = np.repeat(np.arange(len(totals)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(totals[row] - piece * capacity, capacity)
+                place = np.empty(len(row), np.int64)
+                for n, size in enumerate(length.tolist()):
+                    place[n] = seen[size]
+                    seen[size] += 1
+                # The ids of a slice lie in the order of its pieces, so they are one buffer with offsets.
+                bounds = pa.py_buffer(np.r_[0, 4 * np.cumsum(length)].astype(np.int64))
+                tokens = pa.Array.from_buffers(pa.large_binary(), len(row), [None, bounds, pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(pa.array(source, pa.int64())), pa.array(piece, pa.int32()),
-                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(tokens, pa.binary()),
-                     pa.array([part] * len(source), pa.int32()), pa.array(place, pa.int64())],
+                    [batch.column(0).take(pa.array(first + row)), pa.array(piece, pa.int32()), pa.array(piece * capacity),
+                     pa.array(length), tokens.cast(pa.binary()), pa.array(np.full(len(row), part, np.int32)), pa.array(place)],
                     names=["id", "piece", "start", "length", "token_ids", "part", "place"])
 
     made = rows.mapInArrow(cut, f"id {id_type}, piece int, start long, length long, token_ids binary, "

@@ -1,8 +1,9 @@
 """Token ids of whole Arrow batches, encoding each distinct stretch of text once.
 
-A text is cut before every blank that a visible character follows. The
-pre-tokenizers of word-level and byte-level BPE never join characters across
-such a place, so the ids of a text are those of its stretches in order. Arrow
+A text is cut before every blank that a visible character follows, between a
+letter and a mark, and around single line breaks. The pre-tokenizers of
+word-level and byte-level BPE never join characters across such a place, so the
+ids of a text are those of its stretches in order. Arrow
 finds the distinct stretches of a batch, only new ones reach the tokenizer, and
 numpy gathers the ids. Texts that hold a special token's name are encoded whole.
 """
@@ -41,6 +42,8 @@ class BatchEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.apart = [b"~", *(special.encode() for special in self.specials)]
+        # Where capitals do not count, texts are folded first, so that fewer stretches differ.
+        self.folds = '"Lowercase"' in definition
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
@@ -51,12 +54,18 @@ class BatchEncoder:
         """
         texts = texts.cast(pa.large_string()).fill_null("")
         for piece in text_slices(texts, SLICE_BYTES):
-            starts = self._cuts(piece.data, piece.offsets, texts.slice(piece.first, piece.rows))
-            bounds = np.r_[starts, len(piece.data)].astype(np.int64)
+            data, some = piece.data, texts.slice(piece.first, piece.rows)
+            special = np.zeros(piece.rows, bool)
+            for name in self.specials:
+                special |= pc.match_substring(some, name, ignore_case=True).to_numpy(zero_copy_only=False)
+            if self.folds and not special.any():
+                data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+            starts = self._cuts(data, piece.offsets, special)
+            bounds = np.r_[starts, len(data)].astype(np.int64)
             stretches = pa.Array.from_buffers(
-                pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(piece.data))])
+                pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
             coded = stretches.dictionary_encode()
-            codes = self._codes(coded.dictionary.to_pylist()) + [np.array([end], "<u4").tobytes()]
+            codes = self._codes(coded.dictionary.to_pylist(), special.any() or (data == 126).any()) + [np.array([end], "<u4").tobytes()]
             sizes = np.array([len(code) for code in codes], np.int64) // 4
             pool = np.frombuffer(b"".join(codes), "<u4")
             last = np.searchsorted(starts, piece.offsets[1:])
@@ -67,30 +76,38 @@ class BatchEncoder:
             ids = pool[where + np.arange(len(where))]
             yield piece.first, ids, np.r_[0, ends[last + np.arange(piece.rows)]]
 
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray, texts: pa.Array) -> np.ndarray:
-        """Where the stretches start: at every text, and at blanks before a visible character.
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray, special: np.ndarray) -> np.ndarray:
+        """Where the stretches start: at every text, and where no token reaches across.
 
         Lead bytes C2, E1, E2 and E3 can begin Unicode white space, so a
         character that starts with one of them is left with what precedes it.
         """
         marks = np.zeros(len(data) + 1, bool)
-        after = data[1:]
-        visible = ((after > 32) & (after < 127)) | ((after > 0xC2) & ((after < 0xE1) | (after > 0xE3)))
-        marks[:len(after)] = (data[:-1] == 32) & visible
-        for special in self.specials:
-            for row in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
-                marks[offsets[row]:offsets[row + 1]] = False
+        plain = (data > 32) & (data < 127)
+        visible = plain | ((data > 0xC2) & ((data < 0xE1) | (data > 0xE3)))
+        folded = data | 32
+        letter = (folded >= 97) & (folded <= 122) & (data < 127)
+        # An apostrophe may belong to the letters around it.
+        mark = plain & ~letter & (data != 39) & ((data < 48) | (data > 57))
+        marks[:max(len(data) - 1, 0)] = (data[:-1] == 32) & visible[1:]
+        marks[1:len(data)] |= letter[:-1] & mark[1:]
+        line = np.flatnonzero((data[1:-1] == 10) & plain[:-2] & visible[2:]) + 1
+        marks[line] = marks[line + 1] = True
+        for row in np.flatnonzero(special):
+            marks[offsets[row]:offsets[row + 1]] = False
         marks[offsets] = True
         return np.flatnonzero(marks[:-1])
 
-    def _codes(self, stretches: list[bytes]) -> list[bytes]:
+    def _codes(self, stretches: list[bytes], careful: bool) -> list[bytes]:
+        """The ids of stretches. With `careful`, some may hold the mark or the name of a special token."""
         if len(self.known) > REMEMBERED:
             self.known = {}
         known = self.known
         missing = [stretch for stretch in stretches if stretch not in known]
         joined, single = [], []
         for stretch in missing:
-            fits = stretch[:1] == b" " and stretch[1:2] > b" " and not any(text in stretch for text in self.apart)
+            opens = stretch[:1].isalpha() or (stretch[:1] == b" " and stretch[1:2] > b" ")
+            fits = opens and not (careful and any(text in stretch for text in self.apart))
             (joined if fits else single).append(stretch)
         for first in range(0, len(joined), 1000):
             some = joined[first:first + 1000]

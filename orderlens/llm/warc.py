@@ -22,6 +22,7 @@ from orderlens.llm.tables import store
 
 REVISIT_BYTES = 100
 ARCHIVE_BYTES = 256 << 20
+MOST_TASKS = 10_000
 READ_BYTES = 1 << 18
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -162,7 +163,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     if rows:
                         yield batch_of(rows)
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(
+    # With a stated number, adaptive execution does not merge the short list of paths into one task.
+    tasks = max(min(archives.count(), MOST_TASKS), 1)
+    return archives.select("path").repartition(tasks, "path").mapInArrow(
         read, "page_id string, url string, record_type string, payload_bytes long, payload_digest string, "
               "refers_to string, payload binary")
 
