@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import store
+from orderlens.llm.tables import sent_if_short, store
 
 # Shares of the different texts that hold a term. The lexicon has at most 1 / RAREST_SHARE
 # times as many terms as a text has different ones, however large the corpus.
@@ -40,7 +40,7 @@ def lexicon(texts: DataFrame) -> DataFrame:
     keyed = texts.select("text", F.unhex(F.md5("text")).alias("key"))
     copies = store(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
     total = copies.count()
-    repeated = copies.where("copies > 1").select("key")
+    repeated = sent_if_short(copies.where("copies > 1").select("key"))
     once = keyed.join(repeated, "key", "left_anti").select("text")
     different = once.union(keyed.join(repeated, "key", "left_semi").select("text").distinct())
     held = different.select(F.explode(terms_of(F.col("text"))).alias("term")).select(F.xxhash64("term").alias("term"))

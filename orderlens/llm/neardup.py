@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.graph import connected_components
-from orderlens.llm.tables import store
+from orderlens.llm.tables import sent_if_short, store
 from orderlens.llm.textscan import mix, scan_words, text_slices, windows
 
 SHINGLE_WORDS = 5
@@ -33,8 +33,6 @@ MORE_TEXTS = 16
 CENTRES = 16
 # Shingle sets in each of the two parts that one task compares.
 CELL_SETS = 1000
-# Rows of about 100 bytes that are sent to all tasks instead of shuffling texts.
-BROADCAST_ROWS = 300_000
 # Texts on either side of one cell when the texts that hold a shingle are paired.
 CELL_TEXTS = 256
 
@@ -201,15 +199,6 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, a_weight: np.ndarray, b_weigh
     return float(shared / (a_weight.sum() + b_weight.sum() - shared))
 
 
-def _matching(large: DataFrame, small: DataFrame, same: Column) -> DataFrame:
-    """Join a table of texts with a stored table of short rows.
-
-    Up to BROADCAST_ROWS short rows are sent to every task, so the texts stay
-    where they are; more are joined by shuffling both tables.
-    """
-    return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, same)
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, frequent: FrequentShingles, similarity: float) -> DataFrame:
     """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold.
 
@@ -224,7 +213,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, frequent: FrequentShingles, simi
 
     pairs = store(pairs.withColumns({"row": part("a"), "column": part("b")}), "candidate-pairs")
     wanted = pairs.select("row", "column", F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    needed = _matching(sets, store(wanted, "wanted-sets"), F.col("node") == F.col("wanted")).drop("wanted")
+    needed = sets.join(sent_if_short(store(wanted, "wanted-sets")), F.col("node") == F.col("wanted")).drop("wanted")
 
     def check(pairs: pa.Table, sets: pa.Table) -> pa.Table:
         place = {node: n for n, node in enumerate(sets["node"].to_pylist())}
@@ -378,7 +367,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
     # One row of each text that shares a band; only rows that repeat an id and a text are still there twice.
     picked = rows.groupBy("node").agg(F.min("id").alias("picked_id")).join(ties, "node", "left_semi")
     picked = store(picked.withColumnRenamed("node", "picked"), "picked-texts")
-    involved = _matching(rows, picked, (F.col("node") == F.col("picked")) & F.col("id").eqNullSafe(F.col("picked_id")))
+    involved = rows.join(sent_if_short(picked), (F.col("node") == F.col("picked")) & F.col("id").eqNullSafe(F.col("picked_id")))
     sets = store(_shingle_sets(involved.select("node", "text")), "shingle-sets")
     if sets.count() > picked.count():
         sets = store(sets.dropDuplicates(["node"]), "shingle-sets")

@@ -27,6 +27,14 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def sent_if_short(frame: DataFrame, rows: int = 300_000) -> DataFrame:
+    """A stored table of short rows, marked to be sent to every task if it has at most `rows` of them.
+
+    Joining texts with it then leaves the texts where they are.
+    """
+    return F.broadcast(frame) if frame.count() <= rows else frame
+
+
 def batches(function: Callable[[pa.RecordBatch], pa.RecordBatch | None]):
     """Turn a function of one Arrow batch into one for `mapInArrow`."""
 

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 
 from orderlens.llm.textscan import text_slices
 
-SLICE_BYTES = 8 << 20
-REMEMBERED = 500_000
+SLICE_BYTES = 2 << 20
+REMEMBERED = 200_000
 REMEMBERED_BYTES = 64
 # Stretches are encoded many at a time, with this mark between them.
 MARK = " ~"
