@@ -1,9 +1,9 @@
 """Sample a corpus so that its token shares follow targets for source, language and topic.
 
 Iterative proportional fitting rakes the expected tokens of every (source,
-language, topic) cell to all three sets of shares at once. What it needs is
-one total per cell; each document is then kept or not by its cell's
-probability and a number drawn from its id.
+language, topic) cell to all three sets of shares at once. The cells
+are a Spark table, so their number is not limited; each document is then kept or
+not by its cell's probability and a number drawn from its id.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.tables import sent_if_short, store
 from orderlens.llm.textscan import is_letter, scan_words, text_slices
 
 # A target share is the natural share to this power: below 1, small groups gain.
@@ -21,8 +22,9 @@ FLATTENING = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 KEPT_TOKENS = 0.8
 TOPICS = 16
 TOPIC_WORD_BYTES = 8
-# Cells that may be brought to the driver and broadcast, about 30 MB.
-MAX_CELLS = 500_000
+# Raking ends when no probability moves by more than this, or after so many rounds.
+TOLERANCE = 0.005
+ROUNDS = 12
 
 
 def topics_and_tokens(texts: pa.Array) -> pd.DataFrame:
@@ -49,49 +51,65 @@ def topics_and_tokens(texts: pa.Array) -> pd.DataFrame:
     return pd.DataFrame({"topic": topic, "tokens": tokens})
 
 
-def rake(totals: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], kept: float = KEPT_TOKENS,
-         rounds: int = 200) -> np.ndarray:
-    """Probability for each cell so that the expected tokens of every group follow its target share.
+def group_key(value: Column) -> Column:
+    """A string that names a group; null values share one of their own."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
-    `groups` numbers each cell's group per dimension, and `targets` gives the
-    groups' shares. No probability exceeds 1: a group with fewer tokens than
-    its target is kept whole, and the others make up for it.
-    """
-    chance = np.full(len(totals), float(kept))
-    budget = kept * totals.sum()
-    for _ in range(rounds):
-        before = chance
-        for group, target in zip(groups, targets):
-            now = np.bincount(group, weights=chance * totals, minlength=len(target))
-            factor = np.divide(target * budget, now, out=np.ones(len(target)), where=now > 0)
-            chance = np.minimum(chance * factor[group], 1.0)
-        if np.abs(chance - before).max(initial=0) < 1e-6:
-            break
-    return chance
 
+def target_tokens(cells: DataFrame, name: str, power: float, stated: dict, budget: float) -> DataFrame:
+    """The tokens wanted of every group of one dimension.
 
-def cell_probabilities(cells: pd.DataFrame, flattening: dict[str, float], kept: float) -> np.ndarray:
-    """Probabilities for a table with one row per cell: its groups and its tokens."""
-    totals = cells["tokens"].to_numpy(float)
-    groups, targets = [], []
+    Groups without a stated share divide what the stated ones leave, by their
+    natural shares to `power`.
+    """
+    held = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("held"))
+    share = F.lit(None).cast("double")
+    if stated:
+        pairs = [F.lit(part) for value, given in stated.items()
+                 for part in ("" if value is None else f"={value}", float(given))]
+        share = F.create_map(*pairs)[F.col(name)]
+    held = held.withColumns({"share": share, "flat": F.when(share.isNull(), F.pow("held", F.lit(power))).otherwise(0.0)})
+    sums = held.agg(F.sum("flat"), F.sum("share")).first()
+    rest = max(1.0 - (sums[1] or 0.0), 0.0) / max(sums[0] or 0.0, 1e-300)
+    return held.select(name, (F.coalesce("share", F.col("flat") * rest) * budget).alias(f"{name}_wanted"))
+
+
+def rake(cells: DataFrame, flattening: dict[str, float], kept: float = KEPT_TOKENS,
+         shares: dict[str, dict] | None = None) -> DataFrame:
+    """Add a probability to each cell so that the expected tokens of every group follow its target.
+
+    `cells` has a key column for each name in `flattening`, and tokens. Each
+    round scales the probabilities of every group towards its target, to at
+    most 1. A group with fewer tokens than wanted is kept whole; nothing replaces
+    what it lacks, so the sample is then smaller than asked.
+    """
+    budget = kept * float(cells.agg(F.sum("tokens")).first()[0] or 0)
     for name, power in flattening.items():
-        group = pd.factorize(cells[name], use_na_sentinel=False)[0]
-        share = np.bincount(group, weights=totals) / max(totals.sum(), 1)
-        target = np.where(share > 0, share, 0) ** power * (share > 0)
-        groups.append(group)
-        targets.append(target / max(target.sum(), 1e-300))
-    return rake(totals, groups, targets, kept)
+        cells = cells.join(target_tokens(cells, name, power, (shares or {}).get(name, {}), budget), name)
+    cells = store(cells.withColumn("probability", F.lit(float(kept))), "raked")
+    for _ in range(ROUNDS if budget else 0):
+        scaled = cells.withColumn("before", F.col("probability"))
+        for name in flattening:
+            now = scaled.groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col(f"{name}_wanted") / F.col("now")).otherwise(1.0)
+            scaled = (scaled.join(now, name)
+                      .withColumn("probability", F.least(F.col("probability") * factor, F.lit(1.0))).drop("now"))
+        scaled = store(scaled, "raked")
+        cells = scaled.drop("before")
+        if scaled.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] < TOLERANCE:
+            break
+    return cells.select(*flattening, "probability")
 
 
 def mix_sources(docs: DataFrame, flattening: dict[str, float] | None = None, kept: float = KEPT_TOKENS,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", shares: dict[str, dict] | None = None) -> DataFrame:
     """Add the topic, tokens, probability and kept flag of every document to its columns.
 
-    About a share `kept` of all tokens is kept. Null sources and languages are
-    groups of their own. Documents without words are always kept, as they
-    weigh nothing. Rows that repeat an id share its fate. More than `MAX_CELLS`
-    cells are refused: group the rarest sources first. A column of `docs` named
-    like an added one is replaced.
+    About a share `kept` of all tokens is kept. `shares` states target shares,
+    such as `{"lang": {"en": 0.5}}`; other groups follow `flattening`. Null
+    sources and languages are groups of their own. Documents without words are
+    always kept, as they weigh nothing. Rows that repeat an id share its fate.
+    A column of `docs` named like an added one is replaced.
     """
     flattening = FLATTENING if flattening is None else flattening
 
@@ -102,19 +120,10 @@ def mix_sources(docs: DataFrame, flattening: dict[str, float] | None = None, kep
     added = ("topic", "tokens", "probability", "kept")
     marked = docs.drop(*added).withColumn("_text", described(F.lower(F.coalesce(F.col(text_col), F.lit("")))))
     marked = marked.withColumns({"topic": F.col("_text.topic"), "tokens": F.col("_text.tokens")}).drop("_text")
-    names = list(flattening)
-    cells = marked.groupBy(*names).agg(F.sum("tokens").alias("tokens")).limit(MAX_CELLS + 1).toArrow().to_pandas()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} combinations of {', '.join(names)}; group the rarest ones first")
-    if not len(cells):
-        return marked.withColumns({"probability": F.lit(1.0), "kept": F.lit(True)})
-    cells = cells.sort_values(names, ignore_index=True)
-    cells["probability"] = cell_probabilities(cells, flattening, kept)
-    schema = ", ".join(f"_{name} {marked.schema[name].dataType.simpleString()}" for name in names)
-    rows = [tuple(None if pd.isna(value) else value for value in row)
-            for row in cells[[*names, "probability"]].astype(object).itertuples(index=False)]
-    chances = docs.sparkSession.createDataFrame(rows, f"{schema}, probability double")
-    same = [marked[name].eqNullSafe(chances[f"_{name}"]) for name in names]
-    joined = marked.join(F.broadcast(chances), same, "left").drop(*[f"_{name}" for name in names])
+    keys = {name: group_key(F.col(name)) for name in flattening}
+    cells = store(marked.groupBy(*[key.alias(name) for name, key in keys.items()]).agg(F.sum("tokens").alias("tokens")), "cells")
+    chances = rake(cells, flattening, kept, shares).select(*[F.col(name).alias(f"_{name}_key") for name in keys], "probability")
+    joined = marked.join(sent_if_short(chances), [key == F.col(f"_{name}_key") for name, key in keys.items()], "left")
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(7)), F.lit(1 << 40)) / float(1 << 40)
-    return joined.withColumn("kept", (F.col("tokens") == 0) | (draw < F.col("probability")))
+    return (joined.drop(*[f"_{name}_key" for name in keys])
+            .withColumn("kept", (F.col("tokens") == 0) | (draw < F.col("probability"))))

@@ -27,6 +27,11 @@ SENSITIVE = re.compile(r"passphrase|password|passwd|secret|token|credential|priv
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 # The parts of such a run between equals signs: NAME=value is one run.
 PART = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+# Passwords with marks. Such a string has letters, a digit and a mark, and at least 12 characters.
+MARKED = re.compile(r"""(?<![^\s"'`<>()\[\]{},;:=])(?=[^\s\d]*\d)[A-Za-z0-9!#$%&*@^~?+/_.-]{12,}""")
+MARKS = frozenset("!#$%&*@^~?")
+# Letters alone count as random if upper and lower case take turns this often per letter.
+CASE_TURNS = 0.25
 KINDS = ("assign", "access", "hex", "novel")
 MASK = "[secret]"
 
@@ -53,6 +58,15 @@ def novelty(candidate: str, surrounding: str) -> float:
     return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
 
 
+def looks_random(string: str) -> bool:
+    """Whether a string mixes letters with digits, or upper with lower case, as names and words do not."""
+    letters = sum(c.isalpha() for c in string)
+    if letters < len(string):
+        return letters > 0 and any(c.isdigit() for c in string)
+    turns = sum(a.isupper() != b.isupper() for a, b in zip(string, string[1:]))
+    return turns >= CASE_TURNS * len(string)
+
+
 def novel_span(text: str, start: int, end: int, spans: list[tuple[int, int, str]]) -> tuple[int, int] | None:
     """The novel string in a run of characters, outside the given spans.
 
@@ -61,10 +75,9 @@ def novel_span(text: str, start: int, end: int, spans: list[tuple[int, int, str]
     """
     def is_novel(start: int, end: int) -> bool:
         string = text[start:end]
-        mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
         covered = any(a < end and start < b for a, b, _ in spans)
         around = text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]
-        return mixed and not covered and novelty(string, around) >= NOVELTY
+        return looks_random(string) and not covered and novelty(string, around) >= NOVELTY
 
     if "=" in text[start:end].strip("="):
         for part in PART.finditer(text, start, end):
@@ -84,13 +97,19 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     words = [word.span() for word in SENSITIVE.finditer(text)]
-    novel = []
-    for run in CANDIDATE.finditer(text) if words else ():
-        start, end = run.span()
+
+    def near_word(start: int, end: int) -> bool:
         nearest = bisect_left(words, start - REACH, key=lambda word: word[1])
-        if nearest < len(words) and words[nearest][0] <= end + REACH and (found := novel_span(text, start, end, spans)):
-            novel.append((*found, "novel"))
-    spans += novel
+        return nearest < len(words) and words[nearest][0] <= end + REACH
+
+    for pattern in (CANDIDATE, MARKED) if words else ():
+        novel = []
+        for run in pattern.finditer(text):
+            if pattern is MARKED and not MARKS.intersection(run[0].rstrip("!?")):
+                continue
+            if near_word(*run.span()) and (found := novel_span(text, *run.span(), spans)):
+                novel.append((*found, "novel"))
+        spans += novel
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
