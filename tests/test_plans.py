@@ -73,3 +73,13 @@ def test_hot_product_join_is_split_when_not_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _deals_out_lines_first(plan: str) -> bool:
+    """Whether lines go to fixed partitions by id before copies are removed, so that no task's memory grows with the table."""
+    dealt = plan.find("REPARTITION_BY_NUM")
+    return 0 < dealt < plan.index("HashAggregate\nInput")
+
+
+def test_order_totals_deal_out_lines_before_copies_are_removed(spark, sf001):
+    assert _deals_out_lines_first(formatted(q.order_totals(spark, sf001)))
