@@ -83,3 +83,7 @@ def _deals_out_lines_first(plan: str) -> bool:
 
 def test_order_totals_deal_out_lines_before_copies_are_removed(spark, sf001):
     assert _deals_out_lines_first(formatted(q.order_totals(spark, sf001)))
+
+
+def test_total_mismatches_deal_out_lines_before_copies_are_removed(spark, sf001):
+    assert _deals_out_lines_first(formatted(q.order_total_mismatches(spark, sf001)))
