@@ -87,3 +87,7 @@ def test_order_totals_deal_out_lines_before_copies_are_removed(spark, sf001):
 
 def test_total_mismatches_deal_out_lines_before_copies_are_removed(spark, sf001):
     assert _deals_out_lines_first(formatted(q.order_total_mismatches(spark, sf001)))
+
+
+def test_order_value_quantiles_deal_out_lines_before_copies_are_removed(spark, sf001):
+    assert _deals_out_lines_first(formatted(q.approx_order_value_quantiles(spark, sf001)))
