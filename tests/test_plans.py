@@ -91,3 +91,8 @@ def test_total_mismatches_deal_out_lines_before_copies_are_removed(spark, sf001)
 
 def test_order_value_quantiles_deal_out_lines_before_copies_are_removed(spark, sf001):
     assert _deals_out_lines_first(formatted(q.approx_order_value_quantiles(spark, sf001)))
+
+
+def test_sales_fact_deals_out_lines_before_copies_are_removed(spark, sf001):
+    plan = formatted(q.sales_fact(spark, sf001))
+    assert "REPARTITION_BY_NUM" in plan
