@@ -96,3 +96,8 @@ def test_order_value_quantiles_deal_out_lines_before_copies_are_removed(spark, s
 def test_sales_fact_deals_out_lines_before_copies_are_removed(spark, sf001):
     plan = formatted(q.sales_fact(spark, sf001))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_distinct_buyers_are_sketched_in_order_of_product(spark, sf001):
+    plan = formatted(q.approx_distinct_buyers_per_product(spark, sf001))
+    assert "rangepartitioning(product_id" in plan and plan.count("REPARTITION_BY_NUM") == 1
