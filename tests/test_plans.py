@@ -101,3 +101,8 @@ def test_sales_fact_deals_out_lines_before_copies_are_removed(spark, sf001):
 def test_distinct_buyers_are_sketched_in_order_of_product(spark, sf001):
     plan = formatted(q.approx_distinct_buyers_per_product(spark, sf001))
     assert "rangepartitioning(product_id" in plan and plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_pairs_of_an_order_are_formed_in_fixed_partitions(spark, sf001):
+    plan = formatted(q.bought_together_pairs(spark, sf001))
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "hashpartitioning(order_id" in plan
