@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import new_folder
+from orderlens.session import store
+
+__all__ = ["read_table", "store", "sent_if_short", "batches", "labelled_sample"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,17 +18,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def store(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the session's shared folder and read it back.
-
-    The stored copy cuts the lineage, survives lost executors, and lets Spark
-    plan later joins from its real size.
-    """
-    path = new_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def sent_if_short(frame: DataFrame, rows: int = 300_000) -> DataFrame:
     """A stored table of short rows, marked to be sent to every task if it has at most `rows` of them.
 

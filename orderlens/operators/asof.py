@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import distinct_lines, month_start
 from orderlens.operators.records import MERGED_TABLES_CTES
 from orderlens.operators.timeseries import product_price_history
+from orderlens.session import store
 
 
 def price_when_ordered(
@@ -32,7 +33,8 @@ def price_when_ordered(
     lines = distinct_lines(order_lines).select(F.col("id").alias("line_id"), "order_id", "product_id", "unit_price").join(
         times, "order_id", "left")
     first = changes.groupBy("product_id").agg(F.min("at").alias("first_change"))
-    lines = lines.join(base, "product_id", "left").join(first, "product_id", "left")
+    # Stored once: lines from before and after their product's first change go separate ways from here.
+    lines = store(lines.join(base, "product_id", "left").join(first, "product_id", "left"), "priced-lines")
     late = F.coalesce(F.col("ordered_at") >= F.col("first_change"), F.lit(False))
     placed = lines.where(late).select(
         "product_id", F.col("ordered_at").alias("at"), F.lit(None).cast(changes.schema["version"].dataType).alias("version"),

@@ -106,3 +106,8 @@ def test_distinct_buyers_are_sketched_in_order_of_product(spark, sf001):
 def test_pairs_of_an_order_are_formed_in_fixed_partitions(spark, sf001):
     plan = formatted(q.bought_together_pairs(spark, sf001))
     assert plan.count("REPARTITION_BY_NUM") == 2 and "hashpartitioning(order_id" in plan
+
+
+def test_priced_lines_are_prepared_once(spark, sf001):
+    plan = formatted(q.price_when_ordered(spark, sf001))
+    assert "priced-lines" in plan and "order_lines.parquet" not in plan
