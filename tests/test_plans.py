@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+from orderlens.functions import columns
 from orderlens.plans import shop_queries as q
 
 
@@ -81,6 +84,15 @@ def _deals_out_lines_first(plan: str) -> bool:
     return 0 < dealt < plan.index("HashAggregate\nInput")
 
 
+def test_lines_are_dealt_out_to_more_tasks_when_the_table_is_larger(spark, sf001, monkeypatch):
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert columns.spread(lines, "id").rdd.getNumPartitions() == usual
+    monkeypatch.setattr(columns, "SPREAD_BYTES", 1000)
+    stored = os.path.getsize(f"{sf001}/order_lines.parquet")
+    assert columns.spread(lines.where("id > 0"), "id").rdd.getNumPartitions() == -(-stored // 1000) > usual
+
+
 def test_order_totals_deal_out_lines_before_copies_are_removed(spark, sf001):
     assert _deals_out_lines_first(formatted(q.order_totals(spark, sf001)))
 
