@@ -10,6 +10,7 @@ numpy gathers the ids. Texts that hold a special token's name are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from orderlens.llm.textscan import text_slices
 SLICE_BYTES = 2 << 20
 REMEMBERED = 200_000
 REMEMBERED_BYTES = 64
-# Stretches are encoded many at a time, with this mark between them.
+# Stretches are encoded many at a time, with this mark between those that are not plain words.
 MARK = " ~"
 
 _encoders: dict[int, "BatchEncoder"] = {}
@@ -31,8 +32,8 @@ _encoders: dict[int, "BatchEncoder"] = {}
 class BatchEncoder:
     """Encodes string arrays with a tokenizer, given as its JSON definition.
 
-    Ids of short stretches are remembered from batch to batch; the memory is
-    cleared when it is full.
+    Ids of short stretches are remembered from batch to batch. When the memory
+    is full, the half that was not used lately is forgotten.
     """
 
     def __init__(self, definition: str):
@@ -45,7 +46,13 @@ class BatchEncoder:
         # Where capitals do not count, texts are folded first, so that fewer stretches differ.
         self.folds = '"Lowercase"' in definition
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        # Which ids end a word, where the tokenizer marks them.
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        if suffix:
+            self.last[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per slice of rows: the first row, the ids of all its texts, and where each text's ids start.
@@ -98,21 +105,39 @@ class BatchEncoder:
         marks[offsets] = True
         return np.flatnonzero(marks[:-1])
 
+    def _ids(self, text: str) -> np.ndarray:
+        """The ids of one text, by the call that does not keep where each token lies."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def _codes(self, stretches: list[bytes], careful: bool) -> list[bytes]:
         """The ids of stretches. With `careful`, some may hold the mark or the name of a special token."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
+        if len(self.known) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        known.update((stretch, older[stretch]) for stretch in stretches if stretch in older)
         missing = [stretch for stretch in stretches if stretch not in known]
-        joined, single = [], []
+        words, joined, single = [], [], []
+        marked = self.last.any()
         for stretch in missing:
+            if marked and stretch[:1] == b" " and (stretch[1:].isalpha() or stretch[1:].decode().isalpha()):
+                words.append(stretch)
+                continue
             opens = stretch[:1].isalpha() or (stretch[:1] == b" " and stretch[1:2] > b" ")
             fits = opens and not (careful and any(text in stretch for text in self.apart))
             (joined if fits else single).append(stretch)
+        for first in range(0, len(words), 1000):
+            some = words[first:first + 1000]
+            ids = self._ids(b"".join(some).decode())
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(some):
+                data, ends = ids.tobytes(), (4 * ends).tolist()
+                known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+            else:
+                # Some stretch is more than one word to the tokenizer.
+                joined += some
         for first in range(0, len(joined), 1000):
             some = joined[first:first + 1000]
-            text = MARK.join(stretch.decode() for stretch in some)
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ids = self._ids(MARK.join(stretch.decode() for stretch in some))
             marks, data = np.flatnonzero(ids == self.mark), ids.tobytes()
             known.update(zip(some, (data[4 * a:4 * b] for a, b in zip([0, *(marks + 1).tolist()], [*marks.tolist(), len(ids)]))))
         encoded = self.tokenizer.encode_batch_fast([stretch.decode() for stretch in single], add_special_tokens=False)

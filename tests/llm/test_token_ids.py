@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pytest
 
+from orderlens.llm import token_ids
 from orderlens.llm.token_ids import BatchEncoder
 from tests.llm.test_slack_packing import odd_texts
 
@@ -26,3 +27,14 @@ def test_odd_texts_get_the_tokenizers_ids(name):
             got += [ids[a:b].tolist() for a, b in zip(begins, begins[1:])]
     for text, ids in zip(texts + texts[:50], got, strict=True):
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7], repr(text)
+
+
+def test_plain_words_are_encoded_once_and_without_marks(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = BatchEncoder(file.read())
+    sent, encode = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: sent.append(text) or encode(text))
+    monkeypatch.setattr(token_ids, "REMEMBERED", 2)
+    for text in (" often seldom été", " often rarely", " often never", " often always"):
+        list(encoder.encode(pa.array([text]), 0))
+    assert sent == [" often seldom été", " rarely", " never", " always"]
