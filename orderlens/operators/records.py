@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import distinct_lines, line_amount
+from orderlens.functions.columns import distinct_lines, line_amount, lines_by_order
 from orderlens.schema import CATEGORIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SELLERS
 from orderlens.session import materialize
 from orderlens.sources.loading import cast_order_feed, load_table
@@ -309,7 +309,7 @@ FROM products p LEFT JOIN u ON u.product_id = p.id
 def order_totals(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Each order's stored total against the sum of its lines, and the gap."""
     computed = (
-        distinct_lines(order_lines).where(F.col("order_id").isNotNull())
+        lines_by_order(order_lines)
         .groupBy(F.col("order_id").alias("id"))
         .agg(F.sum(line_amount()).alias("_computed"))
     )

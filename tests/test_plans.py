@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 from orderlens.functions import columns
+from orderlens.operators import records
 from orderlens.plans import shop_queries as q
+from tests.oracle import assert_same, connect
 
 
 def _plan(df) -> str:
@@ -101,6 +104,15 @@ def test_total_mismatches_deal_out_lines_before_copies_are_removed(spark, sf001)
     assert _deals_out_lines_first(formatted(q.order_total_mismatches(spark, sf001)))
 
 
+def test_lines_of_a_large_table_are_summed_per_order_in_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(columns, "SPREAD_BYTES", 20_000)
+    tasks = -(-os.path.getsize(f"{sf001}/order_lines.parquet") // 20_000)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mismatches = q.order_total_mismatches(spark, sf001)
+    assert set(re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\)", formatted(mismatches))) == {str(tasks)}
+    assert_same(mismatches, connect(sf001), records.ORDER_TOTAL_MISMATCHES_SQL)
+
+
 def test_order_value_quantiles_deal_out_lines_before_copies_are_removed(spark, sf001):
     assert _deals_out_lines_first(formatted(q.approx_order_value_quantiles(spark, sf001)))
 
