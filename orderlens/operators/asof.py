@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import distinct_lines, month_start
+from orderlens.operators.joins import look_up
 from orderlens.operators.records import MERGED_TABLES_CTES
 from orderlens.operators.timeseries import product_price_history
 from orderlens.session import store
@@ -30,8 +31,8 @@ def price_when_ordered(
     changes = versions.where(F.col("valid_from").isNotNull()).select(
         "product_id", F.col("valid_from").alias("at"), F.struct("seq", "price").alias("version"))
     times = shop_orders.select(F.col("id").alias("order_id"), "ordered_at")
-    lines = distinct_lines(order_lines).select(F.col("id").alias("line_id"), "order_id", "product_id", "unit_price").join(
-        times, "order_id", "left")
+    lines = look_up(distinct_lines(order_lines).select(F.col("id").alias("line_id"), "order_id", "product_id", "unit_price"),
+                    times, "order_id")
     first = changes.groupBy("product_id").agg(F.min("at").alias("first_change"))
     # Stored once: lines from before and after their product's first change go separate ways from here.
     lines = store(lines.join(base, "product_id", "left").join(first, "product_id", "left"), "priced-lines")

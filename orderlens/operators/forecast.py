@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import distinct_lines, month_start
+from orderlens.operators.joins import look_up
 
 # Months of sales that a product's share of demand is learnt from.
 SHARE_MONTHS = 24
@@ -19,7 +20,7 @@ def monthly_units(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
         F.col("id").alias("order_id"), month_start("ordered_at").alias("order_month"))
     lines = distinct_lines(order_lines).where(F.col("product_id").isNotNull()).select(
         "order_id", "product_id", F.col("quantity").cast("bigint").alias("quantity"))
-    return lines.join(orders, "order_id").groupBy("product_id", "order_month").agg(
+    return look_up(lines, orders, "order_id", "inner").groupBy("product_id", "order_month").agg(
         F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("units"))
 
 

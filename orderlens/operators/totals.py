@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.columns import distinct_lines, line_amount, month_start, revenue_sum, units_sum
+from orderlens.operators.joins import look_up
 from orderlens.operators.records import MERGED_TABLES_CTES, Winners, put_in_place
 from orderlens.schema import Shop
 
@@ -32,7 +33,7 @@ def category_totals(shop: Shop) -> DataFrame:
     months = shop.shop_orders.where(F.col("ordered_at").isNotNull()).select(
         F.col("id").alias("order_id"), month_start("ordered_at").alias("order_month"))
     # Sales shrink to a row per month and product before they meet the catalogue.
-    per_product = distinct_lines(shop.order_lines).join(months, "order_id").groupBy("order_month", "product_id").agg(
+    per_product = look_up(distinct_lines(shop.order_lines), months, "order_id", "inner").groupBy("order_month", "product_id").agg(
         F.count(F.lit(1)).alias("lines"), units_sum().alias("units_sold"), revenue_sum(line_amount()).alias("revenue"))
     categories = shop.products.select(F.col("id").alias("product_id"), "category_id").join(
         shop.categories.select(F.col("id").alias("category_id")), "category_id", "left_semi")

@@ -6,7 +6,7 @@ import os
 import re
 
 from orderlens.functions import columns
-from orderlens.operators import records
+from orderlens.operators import joins, records
 from orderlens.plans import shop_queries as q
 from tests.oracle import assert_same, connect
 
@@ -122,6 +122,16 @@ def test_sales_fact_deals_out_lines_before_copies_are_removed(spark, sf001):
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_sales_fact_sorts_no_lines_when_tables_are_large(spark, sf001, monkeypatch):
+    monkeypatch.setattr(columns, "SPREAD_BYTES", 10_000)
+    fact = q.sales_fact(spark, sf001)
+    plan = formatted(fact)
+    assert "ShuffledHashJoin LeftOuter BuildRight" in plan and "SortMergeJoin" not in plan
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan)]
+    assert tasks and min(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same(fact, connect(sf001), joins.SALES_FACT_SQL)
+
+
 def test_distinct_buyers_are_sketched_in_order_of_product(spark, sf001):
     plan = formatted(q.approx_distinct_buyers_per_product(spark, sf001))
     assert "rangepartitioning(product_id" in plan and plan.count("REPARTITION_BY_NUM") == 1
